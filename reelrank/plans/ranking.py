@@ -200,3 +200,165 @@ def search_titles(spark: SparkSession, data_dir: str, pattern: str = "the",
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
     """A quick look at up to ``rows`` unchanged catalogue rows, in no set order."""
     return read_movies(spark, data_dir).limit(rows)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) stating what the ranking jobs return with their
+# default parameters, over views named movies and ratings. The tests run them
+# next to the Spark jobs and compare the rows.
+
+# Clean catalogue: name and year split off the title, one row per clean genre token.
+CLEAN_GENRE_ROWS_SQL = r"""
+clean_movies AS (
+  SELECT movie_id,
+         trim(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 1), ' ') AS title,
+         CAST(NULLIF(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 2), '') AS INTEGER) AS year,
+         genres
+  FROM movies
+),
+kept_movies AS (SELECT * FROM clean_movies WHERE year IS NOT NULL AND title <> ''),
+genre_rows AS (
+  SELECT k.movie_id, k.title, k.year, trim(g.genre, ' ') AS genre
+  FROM kept_movies k, unnest(string_split(k.genres, '|')) AS g(genre)
+  WHERE trim(g.genre, ' ') <> '' AND trim(g.genre, ' ') <> '(no genres listed)'
+)
+"""
+
+# Mean rating per movie with at least one non-NULL rating.
+MOVIE_MEANS_SQL = r"""
+means AS (
+  SELECT movie_id, sum(rating) AS s, count(rating) AS c, avg(rating) AS mean_rating
+  FROM ratings WHERE movie_id IS NOT NULL
+  GROUP BY movie_id HAVING count(rating) > 0
+)
+"""
+
+
+def half_up_sql(s: str, c: str, decimals: int = 2) -> str:
+    """Exact half-up rounding of the rational s/c, in SQL."""
+    k = 10 ** decimals
+    return f"(sign({s}) * floor((abs({s}) * {2 * k} + {c}) / (2 * {c})) / {k})"
+
+
+BEST_MOVIES_PER_GENRE_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}, {MOVIE_MEANS_SQL},
+ranked AS (
+  SELECT g.genre, g.movie_id, g.title, g.year, m.s, m.c,
+         row_number() OVER (PARTITION BY g.genre
+                            ORDER BY m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id)
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year,
+       {half_up_sql('s', 'c')} AS rating
+FROM ranked WHERE rank <= 3
+"""
+
+# Complete rating rows only, ranked on the two-place rounded mean.
+BEST_MOVIES_ROUNDED_RANK_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL},
+means AS (
+  SELECT movie_id, sum(rating) AS s, count(rating) AS c
+  FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at IS NOT NULL
+  GROUP BY movie_id
+),
+ranked AS (
+  SELECT g.genre, g.movie_id, g.title, g.year, {half_up_sql('m.s', 'm.c')} AS rating,
+         row_number() OVER (PARTITION BY g.genre
+                            ORDER BY {half_up_sql('m.s', 'm.c')} DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id)
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, rating
+FROM ranked WHERE rank <= 3
+"""
+
+EVERY_MOVIE_RANK_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}, {MOVIE_MEANS_SQL}
+SELECT g.genre,
+       CAST(row_number() OVER (PARTITION BY g.genre
+            ORDER BY m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS INTEGER) AS rank,
+       g.movie_id, g.title, g.year, m.mean_rating
+FROM genre_rows g JOIN means m USING (movie_id)
+"""
+
+BEST_MOVIES_PER_DECADE_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}, {MOVIE_MEANS_SQL},
+ranked AS (
+  SELECT g.genre, CAST(g.year - g.year % 10 AS INTEGER) AS decade, g.movie_id, g.title, g.year, m.s, m.c,
+         row_number() OVER (PARTITION BY g.genre, g.year - g.year % 10
+                            ORDER BY m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id)
+)
+SELECT genre, decade, CAST(rank AS INTEGER) AS rank, movie_id, title, year,
+       {half_up_sql('s', 'c')} AS rating
+FROM ranked WHERE rank <= 3
+"""
+
+MOST_RATED_PER_GENRE_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}, {MOVIE_MEANS_SQL},
+ranked AS (
+  SELECT g.genre, g.movie_id, g.title, g.year, m.c AS rating_count, m.mean_rating,
+         row_number() OVER (PARTITION BY g.genre
+                            ORDER BY m.c DESC, m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id)
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, rating_count, mean_rating
+FROM ranked WHERE rank <= 3
+"""
+
+CATALOG_BY_TITLE_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}
+SELECT genre,
+       CAST(row_number() OVER (PARTITION BY genre ORDER BY title, year, movie_id) AS INTEGER) AS rank,
+       movie_id, title, year
+FROM genre_rows
+"""
+
+# Each user's latest rating per movie, then the ranking over those.
+BEST_MOVIES_LATEST_RATINGS_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL},
+latest AS (
+  SELECT user_id, movie_id,
+         arg_max(rating, (coalesce(rated_at, -9223372036854775808), rated_at IS NOT NULL, rating)) AS rating
+  FROM ratings
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+  GROUP BY user_id, movie_id
+),
+means AS (SELECT movie_id, sum(rating) AS s, count(rating) AS c, avg(rating) AS mean_rating
+          FROM latest GROUP BY movie_id),
+ranked AS (
+  SELECT g.genre, g.movie_id, g.title, g.year, m.s, m.c,
+         row_number() OVER (PARTITION BY g.genre
+                            ORDER BY m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id)
+)
+SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, {half_up_sql('s', 'c')} AS rating
+FROM ranked WHERE rank <= 3
+"""
+
+MOVIE_MEANS_FROM_RATINGS_SQL = """
+SELECT movie_id, count(rating) AS rating_count, sum(rating) AS rating_sum,
+       sum(rating) / nullif(count(rating), 0) AS mean_rating
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+MOVIE_GENRE_ROWS_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}
+SELECT movie_id, title, year, genre FROM genre_rows
+"""
+
+SPLIT_TITLES_SQL = r"""
+SELECT movie_id,
+       CASE WHEN regexp_matches(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z')
+            THEN trim(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 1), ' ')
+            ELSE trim(title, ' ') END AS title,
+       CAST(NULLIF(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 2), '') AS INTEGER) AS year
+FROM movies
+"""
+
+RAW_GENRE_PIECES_SQL = """
+SELECT movie_id,
+       CAST(generate_subscripts(string_split(genres, '|'), 1) AS INTEGER) AS position,
+       unnest(string_split(genres, '|')) AS genre
+FROM movies WHERE genres IS NOT NULL
+"""

@@ -263,3 +263,168 @@ def repeated_movie_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "Column", "DataFrame", "SparkSession", "Window", "F", "T", "annotations"}]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the reports, over views movies and ratings.
+
+_KEPT_MOVIE_GENRES_SQL = r"""
+clean_movies AS (
+  SELECT movie_id,
+         trim(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 1), ' ') AS title,
+         CAST(NULLIF(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 2), '') AS INTEGER) AS year,
+         genres
+  FROM movies
+),
+kept AS (SELECT * FROM clean_movies WHERE year IS NOT NULL AND title <> ''),
+movie_genres AS (
+  SELECT DISTINCT k.movie_id, k.year, trim(g.genre, ' ') AS genre
+  FROM kept k, unnest(string_split(k.genres, '|')) AS g(genre)
+  WHERE trim(g.genre, ' ') <> '' AND trim(g.genre, ' ') <> '(no genres listed)'
+),
+totals AS (
+  SELECT movie_id, count(rating) AS c, sum(rating) AS s FROM ratings
+  WHERE movie_id IS NOT NULL GROUP BY movie_id
+)
+"""
+
+# Genres of every catalogue movie, titles ignored.
+_ANY_MOVIE_GENRES_SQL = """
+any_genres AS (
+  SELECT DISTINCT m.movie_id, trim(g.genre, ' ') AS genre
+  FROM movies m, unnest(string_split(m.genres, '|')) AS g(genre)
+  WHERE trim(g.genre, ' ') <> '' AND trim(g.genre, ' ') <> '(no genres listed)'
+)
+"""
+
+GENRE_SUMMARY_SQL = f"""
+WITH {_KEPT_MOVIE_GENRES_SQL}
+SELECT genre, count(*) AS movies, count(CASE WHEN t.c > 0 THEN 1 END) AS rated_movies,
+       coalesce(sum(t.c), 0) AS ratings, sum(t.s) / nullif(sum(t.c), 0) AS mean_rating,
+       avg(CASE WHEN t.c > 0 THEN t.s / t.c END) AS mean_of_means
+FROM movie_genres mg LEFT JOIN totals t USING (movie_id)
+GROUP BY genre
+"""
+
+GENRE_YEAR_SUMMARY_SQL = f"""
+WITH {_KEPT_MOVIE_GENRES_SQL}
+SELECT genre, year, count(*) AS movies, coalesce(sum(t.c), 0) AS ratings,
+       sum(t.s) / nullif(sum(t.c), 0) AS mean_rating
+FROM movie_genres mg LEFT JOIN totals t USING (movie_id)
+GROUP BY genre, year
+"""
+
+RATING_VALUE_COUNTS_SQL = """
+SELECT movie_id, rating, count(*) AS rows FROM ratings
+WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id, rating
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS rating_rows, count(rating) AS ratings, count(DISTINCT movie_id) AS movies,
+       avg(rating) AS mean_rating, min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM ratings WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+USER_GENRE_PROFILE_SQL = f"""
+WITH {_ANY_MOVIE_GENRES_SQL}
+SELECT r.user_id, g.genre, count(*) AS ratings, avg(r.rating) AS mean_rating
+FROM ratings r JOIN any_genres g USING (movie_id)
+WHERE r.user_id IS NOT NULL AND r.rating IS NOT NULL
+GROUP BY r.user_id, g.genre
+"""
+
+GENRE_PAIRS_SQL = f"""
+WITH {_ANY_MOVIE_GENRES_SQL}
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS movies
+FROM any_genres a JOIN any_genres b ON a.movie_id = b.movie_id AND a.genre < b.genre
+GROUP BY a.genre, b.genre
+"""
+
+MONTHLY_RATINGS_SQL = """
+SELECT strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month, count(*) AS rows,
+       count(rating) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS users
+FROM ratings WHERE rated_at >= 0 AND rated_at < 4102444800
+GROUP BY 1
+"""
+
+RATING_SPREAD_SQL = """
+SELECT movie_id, count(*) AS ratings, min(rating) AS min_rating, max(rating) AS max_rating,
+       median(rating) AS median_rating, stddev_samp(rating) AS stddev_rating
+FROM ratings WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id
+"""
+
+UNKNOWN_MOVIE_RATINGS_SQL = """
+SELECT r.movie_id, count(*) AS rating_rows, count(*) - count(r.rating) AS null_ratings,
+       min(r.rated_at) AS first_rated_at, max(r.rated_at) AS last_rated_at
+FROM ratings r WHERE r.movie_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = r.movie_id)
+GROUP BY r.movie_id
+"""
+
+UNRATED_MOVIES_SQL = """
+SELECT m.movie_id, m.title, m.genres,
+       (SELECT count(*) FROM ratings r WHERE r.movie_id = m.movie_id) AS rating_rows
+FROM movies m
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.movie_id = m.movie_id AND r.rating IS NOT NULL)
+"""
+
+REPEATED_RATING_ROWS_SQL = """
+SELECT user_id, movie_id, rating, rated_at, count(*) AS copies FROM ratings
+GROUP BY user_id, movie_id, rating, rated_at HAVING count(*) >= 2
+"""
+
+LATEST_RATING_PER_USER_MOVIE_SQL = """
+SELECT user_id, movie_id,
+       arg_max(rating, (coalesce(rated_at, -9223372036854775808), rated_at IS NOT NULL, rating)) AS rating,
+       max(rated_at) AS rated_at, count(*) AS versions
+FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating IS NOT NULL
+GROUP BY user_id, movie_id
+"""
+
+GENRE_TOKEN_USE_SQL = """
+WITH tokens AS (
+  SELECT m.movie_id, trim(g.genre, ' ') AS genre
+  FROM movies m, unnest(string_split(m.genres, '|')) AS g(genre)
+  WHERE trim(g.genre, ' ') <> ''
+)
+SELECT genre, count(DISTINCT movie_id) AS movies, count(*) AS occurrences FROM tokens GROUP BY genre
+"""
+
+RATINGS_DEFECTS_SQL = """
+SELECT 'null_user_id' AS "check", count(*) FILTER (WHERE user_id IS NULL) AS rows FROM ratings
+UNION ALL SELECT 'null_movie_id', count(*) FILTER (WHERE movie_id IS NULL) FROM ratings
+UNION ALL SELECT 'null_rating', count(*) FILTER (WHERE rating IS NULL) FROM ratings
+UNION ALL SELECT 'null_rated_at', count(*) FILTER (WHERE rated_at IS NULL) FROM ratings
+UNION ALL SELECT 'unknown_movie', count(*) FILTER (
+    WHERE movie_id IS NOT NULL AND movie_id NOT IN (SELECT movie_id FROM movies)) FROM ratings
+UNION ALL SELECT 'off_grid_rating', count(*) FILTER (
+    WHERE rating IS NOT NULL AND rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) FROM ratings
+UNION ALL SELECT 'negative_rated_at', count(*) FILTER (WHERE rated_at < 0) FROM ratings
+UNION ALL SELECT 'future_rated_at', count(*) FILTER (WHERE rated_at >= 4102444800) FROM ratings
+UNION ALL SELECT 'repeated_row', (SELECT count(*) FROM ratings)
+    - (SELECT count(*) FROM (SELECT DISTINCT user_id, movie_id, rating, rated_at FROM ratings))
+UNION ALL SELECT 'total_rows', count(*) FROM ratings
+"""
+
+CATALOGUE_DEFECTS_SQL = r"""
+WITH m AS (
+  SELECT title, genres,
+         list_transform(string_split(genres, '|'), lambda x: trim(x, ' ')) AS toks,
+         CASE WHEN regexp_matches(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z')
+              THEN trim(regexp_extract(title, '(?s)^(.*?) +\(([0-9]{4})\) *\z', 1), ' ') END AS name
+  FROM movies
+), t AS (
+  SELECT *, list_filter(toks, lambda x: x <> '') AS nonblank,
+         list_filter(toks, lambda x: x <> '' AND x <> '(no genres listed)') AS usable FROM m
+)
+SELECT 'null_title' AS "check", count(*) FILTER (WHERE title IS NULL) AS movies FROM t
+UNION ALL SELECT 'no_year', count(*) FILTER (WHERE name IS NULL OR name = '') FROM t
+UNION ALL SELECT 'title_over_255', count(*) FILTER (WHERE length(title) > 255) FROM t
+UNION ALL SELECT 'null_genres', count(*) FILTER (WHERE genres IS NULL) FROM t
+UNION ALL SELECT 'placeholder_only', count(*) FILTER (WHERE trim(genres, ' ') = '(no genres listed)') FROM t
+UNION ALL SELECT 'no_usable_genre', count(*) FILTER (WHERE usable IS NULL OR len(usable) = 0) FROM t
+UNION ALL SELECT 'blank_token', count(*) FILTER (WHERE list_contains(toks, '')) FROM t
+UNION ALL SELECT 'repeated_token', count(*) FILTER (WHERE len(list_distinct(nonblank)) < len(nonblank)) FROM t
+UNION ALL SELECT 'genre_over_30', count(*) FILTER (WHERE len(list_filter(toks, lambda x: length(x) > 30)) > 0) FROM t
+UNION ALL SELECT 'total_movies', count(*) FROM t
+"""
