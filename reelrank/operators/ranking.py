@@ -47,25 +47,26 @@ def check_limit(n: int | None) -> int:
 
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence, limit: int | None = None,
-                rank_col: str = "rank") -> DataFrame:
+                rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Add ``rank_col``: 1, 2, ... per group in ``order`` (ties get distinct numbers).
 
-    With ``limit`` > 0 only rows with rank <= limit are kept.
+    With ``limit`` > 0 only rows with rank <= limit are kept. ``rank_type`` is the
+    type of the numbers ('long' for numbering a whole table).
     """
     limit = check_limit(limit)
     order = [_as_col(c) for c in order]
     if 0 < limit <= WINDOW_LIMIT_MAX:
         w = Window.partitionBy(*groups).orderBy(*order)
-        return (df.withColumn(rank_col, F.row_number().over(w))
+        return (df.withColumn(rank_col, F.row_number().over(w).cast(rank_type))
                 .where(F.col(rank_col) <= F.lit(limit)))
-    ranked = _sorted_rank(df, groups, order, rank_col)
+    ranked = _sorted_rank(df, groups, order, rank_col, rank_type)
     if limit:
         ranked = ranked.where(F.col(rank_col) <= F.lit(limit))
     return ranked
 
 
 def _sorted_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
-                 rank_col: str) -> DataFrame:
+                 rank_col: str, rank_type: str) -> DataFrame:
     spark = df.sparkSession
     shared_dir(spark)  # reliable checkpoints go to the shared folder
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
@@ -77,13 +78,15 @@ def _sorted_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     seq = seq.withColumn("_task", F.shiftright("_seq", 33))
     per_task = (seq.groupBy(*groups, "_task")
                 .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    earlier = Window.partitionBy(*groups).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    # The shift table has at most (tasks + groups) rows, so this window is small.
+    by_group = Window.partitionBy(*groups) if groups else Window
+    earlier = by_group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_task.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
     q = seq.alias("q")
     s = shifts.alias("s")
     cond = [F.col(f"q.{g}").eqNullSafe(F.col(f"s.{g}")) for g in groups]
     cond.append(F.col("q._task") == F.col("s._task"))
-    rank = (F.col("q._seq") - F.col("s._first") + F.col("s._before") + 1).cast("int")
+    rank = (F.col("q._seq") - F.col("s._first") + F.col("s._before") + 1).cast(rank_type)
     return q.join(s, cond, "inner").select(*[F.col(f"q.{c}") for c in df.columns],
                                            rank.alias(rank_col))
 
