@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.session import shared_dir
+from reelrank.session import materialize, shared_dir
 
 # Limits up to this value are planned with WindowGroupLimit (Spark's own default threshold).
 WINDOW_LIMIT_MAX = 1000
@@ -72,9 +72,7 @@ def _sorted_rank(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     keys = [F.col(g).asc_nulls_first() for g in groups] + list(order)
     # Numbers are taken after the global sort; checkpointing pins the partitioning
     # and row order so that the numbers and the shift table agree on retries.
-    seq = (df.orderBy(*keys)
-           .withColumn("_seq", F.monotonically_increasing_id())
-           .checkpoint(eager=True))
+    seq = materialize(df.orderBy(*keys).withColumn("_seq", F.monotonically_increasing_id()))
     seq = seq.withColumn("_task", F.shiftright("_seq", 33))
     per_task = (seq.groupBy(*groups, "_task")
                 .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows")))

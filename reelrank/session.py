@@ -66,3 +66,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder, for one run of a job."""
     return work_path(spark, *parts[:-1], f"{parts[-1] if parts else 'run'}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Write ``df`` once to a reliable checkpoint in the shared folder and return the
+    checkpointed frame (short lineage, survives executor loss). The rows are cached
+    while the checkpoint is written so that they are computed only once."""
+    shared_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
