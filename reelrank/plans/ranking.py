@@ -45,10 +45,25 @@ def rank_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 3,
     go to the newer movie); ``complete_rows_only`` drops rating rows with any NULL
     field before averaging. Columns: genre, rank, movie_id, title, year, rating.
     """
-    n = check_limit(n)
     if complete_rows_only:
         ratings = ratings.dropna(how="any")
     means = aggregate.rated_means(ratings).select("movie_id", "mean_rating")
+    return rank_from_means(movies, means, n, filters, rank_decimals, output_decimals)
+
+
+def rank_movies_from_totals(movies: DataFrame, totals: DataFrame, n: int | None = 3,
+                            filters: RankFilters | None = None) -> DataFrame:
+    """The ranking from stored per-movie totals (movie_id, rating_count, rating_sum)."""
+    means = (totals.where(F.col("rating_count") > 0)
+             .select("movie_id", (F.col("rating_sum") / F.col("rating_count")).alias("mean_rating")))
+    return rank_from_means(movies, means, n, filters)
+
+
+def rank_from_means(movies: DataFrame, means: DataFrame, n: int | None = 3,
+                    filters: RankFilters | None = None, rank_decimals: int | None = None,
+                    output_decimals: int | None = 2) -> DataFrame:
+    """Join per-movie means (movie_id, mean_rating) to the clean catalogue and rank per genre."""
+    n = check_limit(n)
     rows = filtered_genre_rows(movies, filters).join(means, "movie_id", "inner")
     score = "mean_rating"
     if rank_decimals is not None:
