@@ -88,6 +88,64 @@ def top_movies(spark: SparkSession, data_dir: str, n: int = 3, genres: str = "",
         .orderBy("genre", "rank")
 
 
+# The flagship ranking as one SQL statement over the views ``movies`` and ``ratings``.
+# Filter values are bound parameters (never pasted into the text), so patterns with
+# quotes or apostrophes are safe. Character classes avoid backslashes in the SQL text.
+TOP_MOVIES_STATEMENT = r"""
+WITH means AS (
+  SELECT movie_id, avg(rating) AS mean_rating
+  FROM ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL
+  GROUP BY movie_id
+),
+titled AS (
+  SELECT movie_id, genres,
+         regexp_extract(title, '(?s)^(.*?) +[(]([0-9]{4})[)] *(?!.)', 1) AS name,
+         try_cast(nullif(regexp_extract(title, '(?s)^(.*?) +[(]([0-9]{4})[)] *(?!.)', 2), '') AS INT)
+           AS year
+  FROM movies
+),
+cleaned AS (
+  SELECT movie_id, trim(BOTH ' ' FROM name) AS title, year, genres
+  FROM titled
+  WHERE year IS NOT NULL AND trim(BOTH ' ' FROM name) <> ''
+    AND (:year_from = 0 OR year >= :year_from)
+    AND (:year_to = 0 OR year <= :year_to)
+),
+genre_rows AS (
+  SELECT c.movie_id, c.title, c.year, trim(BOTH ' ' FROM g) AS genre
+  FROM cleaned c LATERAL VIEW explode(split(c.genres, '[|]', -1)) t AS g
+),
+kept AS (
+  SELECT * FROM genre_rows
+  WHERE genre <> '' AND genre <> '(no genres listed)'
+    AND (:genres = '' OR genre RLIKE :genres)
+    AND (:title = '' OR title RLIKE :title)
+),
+ranked AS (
+  SELECT k.genre, k.movie_id, k.title, k.year, m.mean_rating,
+         row_number() OVER (PARTITION BY k.genre
+                            ORDER BY m.mean_rating DESC, k.year DESC, k.title ASC, k.movie_id ASC) AS rank
+  FROM kept k JOIN means m ON k.movie_id = m.movie_id
+)
+SELECT genre, CAST(rank AS INT) AS rank, movie_id, title, year, round(mean_rating, 2) AS rating
+FROM ranked
+WHERE :n = 0 OR rank <= :n
+"""
+
+
+def top_movies_sql(spark: SparkSession, data_dir: str, n: int = 3, genres: str = "",
+                   year_from: int = 0, year_to: int = 0, title: str = "") -> DataFrame:
+    """The flagship ranking as one parameterised SQL statement over the views
+    ``movies`` and ``ratings`` (registered here from ``data_dir``)."""
+    n = check_limit(n)
+    read_movies(spark, data_dir).createOrReplaceTempView("movies")
+    read_ratings(spark, data_dir).createOrReplaceTempView("ratings")
+    args = {"n": n, "genres": genres or "", "title": title or "",
+            "year_from": int(year_from or 0), "year_to": int(year_to or 0)}
+    return spark.sql(TOP_MOVIES_STATEMENT, args=args).orderBy("genre", "rank")
+
+
 def top_movies_rounded(spark: SparkSession, data_dir: str, n: int = 3, genres: str = "",
                        year_from: int = 0, year_to: int = 0, title: str = "") -> DataFrame:
     """The row-loop reading of the ranking.

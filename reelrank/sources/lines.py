@@ -43,6 +43,18 @@ def _split(lines: DataFrame, n: int) -> DataFrame:
                             for i in range(1, n + 1)])
 
 
+def _fenced(outcome):
+    """The outcome behind an optimisation fence.
+
+    Filters on the outcome (valid rows, rejected rows) would otherwise be rewritten
+    in terms of the whole classification and evaluate the CSV parse and the line
+    pattern several times per line. A projection holding a non-deterministic value
+    is a point Catalyst does not push filters across; a task's partition id is
+    never negative, so the condition always holds.
+    """
+    return F.when(F.spark_partition_id() >= 0, outcome)
+
+
 def classify_movie_lines(lines: DataFrame) -> DataFrame:
     """Every line with its ``outcome``, plus movie_id, title and genres (meaningful for valid lines).
 
@@ -57,7 +69,7 @@ def classify_movie_lines(lines: DataFrame) -> DataFrame:
                .when(~F.col("_ok"), "field_count")
                .when(F.col("_id").isNull(), "bad_movie_id")
                .otherwise("valid"))
-    return df.select("file_name", "line_no", "line", outcome.alias("outcome"),
+    return df.select("file_name", "line_no", "line", _fenced(outcome).alias("outcome"),
                      F.col("_id").alias("movie_id"), F.col("_f2").alias("title"),
                      F.col("_f3").alias("genres"))
 
@@ -88,7 +100,7 @@ def classify_rating_lines(lines: DataFrame) -> DataFrame:
                .when(bad(3, "_rating"), "bad_rating")
                .when(bad(4, "_ts"), "bad_timestamp")
                .otherwise("valid"))
-    return df.select("file_name", "line_no", "line", outcome.alias("outcome"),
+    return df.select("file_name", "line_no", "line", _fenced(outcome).alias("outcome"),
                      F.col("_user").alias("user_id"), F.col("_movie").alias("movie_id"),
                      F.col("_rating").alias("rating"), F.col("_ts").alias("rated_at"))
 
