@@ -276,7 +276,7 @@ def preview_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFram
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the ranking jobs return with their
+# SQL (DuckDB dialect) stating what the ranking jobs return with their
 # default parameters, over views named movies and ratings. The tests run them
 # next to the Spark jobs and compare the rows.
 

@@ -23,7 +23,7 @@ FUTURE_EPOCH = 4102444800
 RATING_GRID = [x / 2 for x in range(1, 11)]
 
 
-def _checks(df: DataFrame, checks: list[tuple[str, Column]], label: str, value: str) -> DataFrame:
+def _defect_counts(df: DataFrame, checks: list[tuple[str, Column]], label: str, value: str) -> DataFrame:
     """One aggregation pass computing every check, returned as one row per check."""
     aggs = [F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("long").alias(name)
             for name, cond in checks]
@@ -202,7 +202,7 @@ def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defect counts of the raw ratings, one row per check (zeros included)."""
     r = read_ratings(spark, data_dir)
     grid = F.col("rating").isin(*RATING_GRID)
-    simple = _checks(r, [
+    simple = _defect_counts(r, [
         ("null_user_id", F.col("user_id").isNull()),
         ("null_movie_id", F.col("movie_id").isNull()),
         ("null_rating", F.col("rating").isNull()),
@@ -229,7 +229,7 @@ def movies_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     usable = F.filter(trimmed, lambda g: (g != "") & (g != NO_GENRE))
     nonblank = F.filter(trimmed, lambda g: g != "")
     name = text.title_name("title")
-    return _checks(m, [
+    return _defect_counts(m, [
         ("null_title", F.col("title").isNull()),
         ("no_year", F.col("title").isNull() | text.title_year("title").isNull()
          | F.coalesce(name == "", F.lit(True))),
@@ -266,7 +266,7 @@ __all__ = [name for name in dir() if not name.startswith("_") and name not in {
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the reports, over views movies and ratings.
+# SQL (DuckDB dialect) for the reports, over views movies and ratings.
 
 _KEPT_MOVIE_GENRES_SQL = r"""
 clean_movies AS (

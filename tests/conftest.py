@@ -73,6 +73,6 @@ def normalized(rows) -> list:
 def assert_same_rows(spark_rows, duck_rows):
     a = normalized(spark_rows)
     b = normalized(duck_rows)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference SQL"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the SQL statement"
     for x, y in zip(a, b):
         assert x == y, f"first difference: {x} != {y}"

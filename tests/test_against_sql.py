@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against its SQL statement, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -39,7 +39,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, scale, job, sql):
+def test_job_matches_its_sql(spark, scale, job, sql):
     folder = data_dir(scale)
     got = job(spark, folder).collect()
     expected = duck(folder).execute(sql).fetchall()
