@@ -281,8 +281,10 @@ class MartRefreshStream:
     """Keep the stored mart current as rating-line files arrive.
 
     Per batch: parse the lines, add their per-movie totals to the stored totals and
-    republish the mart (atomic version switch). The state version records the last
-    applied batch id; a replayed batch with an id already applied is skipped.
+    republish the mart (atomic version switch). The ids of applied batches are
+    part of the same state version as the totals, so a batch replayed after a
+    failure is recognised and never counted twice; the mart is republished from
+    the state either way, which completes a batch interrupted after the switch.
     """
 
     def __init__(self, spark: SparkSession, mart: MovieMart, landed_movies: DataFrame):
@@ -290,27 +292,27 @@ class MartRefreshStream:
         self.mart = mart
         self.movies = landed_movies
         self.checkpoint = posixpath.join(mart.root, "_stream_checkpoint")
-        self.applied = VersionedTable(spark, posixpath.join(mart.root, "applied_batches"))
 
-    def _last_batch(self) -> int:
-        if not self.applied.exists():
-            return -1
-        return self.applied.read().agg(F.max("batch_id")).first()[0]
+    def _applied_batches(self) -> DataFrame:
+        state = self.mart.state
+        if state.exists() and path_exists(self.spark, posixpath.join(state.current_path(), "batches")):
+            return state.read_part("batches")
+        return self.spark.createDataFrame([], "batch_id long")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._last_batch():
-            return
-        parsed = L.parse_rating_lines(batch)
-        new_totals = (parsed.where(F.col("movie_id").isNotNull())
-                      .select("movie_id", numeric.to_units("rating").alias("u"))
-                      .groupBy("movie_id")
-                      .agg(F.count("u").alias("rating_count"), F.sum("u").alias("rating_units")))
         state = self.mart.state
-        merged = aggregate.merge_decimal_totals(state.read_part("totals"), new_totals)
-        files = state.read_part("files").unionByName(batch.select("file_name").distinct())
-        state.publish_parts({"totals": merged, "files": files})
+        applied = self._applied_batches()
+        if applied.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
+            parsed = L.parse_rating_lines(batch)
+            new_totals = (parsed.where(F.col("movie_id").isNotNull())
+                          .select("movie_id", numeric.to_units("rating").alias("u"))
+                          .groupBy("movie_id")
+                          .agg(F.count("u").alias("rating_count"), F.sum("u").alias("rating_units")))
+            merged = aggregate.merge_decimal_totals(state.read_part("totals"), new_totals)
+            files = state.read_part("files").unionByName(batch.select("file_name").distinct())
+            batches = applied.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id long"))
+            state.publish_parts({"totals": merged, "files": files, "batches": batches})
         self.mart.publish(self.movies, state.read_part("totals"))
-        self.applied.publish(self.spark.createDataFrame([(batch_id,)], "batch_id long"))
 
     def run(self, lines: DataFrame, continuous: bool = False):
         return _run(lines, self.checkpoint, self._apply, "append", continuous)

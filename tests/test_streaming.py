@@ -84,3 +84,55 @@ def test_catalog_stream_in_any_order_equals_batch(spark, scratch_dir, scale):
         _feed(list(reversed(prepared)), inbox, "movie_lines", upto)
         job.run(jobs.stream_files(spark, inbox, schemas.RAW_LINES))
     assert_same_rows(job.read().collect(), delivery.apply_catalog_corrections(spark, folder).collect())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_mart_stream_equals_batch_refresh_and_ignores_replays(spark, scratch_dir, scale):
+    from reelrank.plans import mart
+    from reelrank.sources.tables import read_rating_lines
+
+    folder = data_dir(scale)
+    streamed = jobs.stream_mart_refresh(spark, folder, os.path.join(scratch_dir, "stream"))
+    batch = mart.refresh_mart_incremental(spark, folder, os.path.join(scratch_dir, "batch"))
+    assert_same_rows(streamed.collect(), batch.collect())
+
+    root = os.path.join(scratch_dir, "replay")
+    movies = mart.land_movies(spark, folder, root)
+    stored = mart.MovieMart(spark, root)
+    stored.build(movies, mart.land_ratings(spark, folder, root))
+    job = jobs.MartRefreshStream(spark, stored, movies)
+    lines = read_rating_lines(spark, folder)
+    job._apply(lines, 0)
+    once = stored.read().drop("id").collect()
+    job._apply(lines, 0)
+    assert_same_rows(stored.read().drop("id").collect(), once)
+    assert_same_rows(once, batch.collect())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_quality_stream_equals_batch_counts(spark, scratch_dir, scale):
+    from reelrank.sources import lines as L
+    from reelrank.sources.tables import read_rating_lines
+
+    folder = data_dir(scale)
+    got = jobs.stream_rating_quality(spark, folder, os.path.join(scratch_dir, "quality"))
+    expected = (L.classify_rating_lines(read_rating_lines(spark, folder))
+                .groupBy("file_name", "outcome").agg(F.count(F.lit(1)).alias("lines")))
+    assert_same_rows(got.collect(), expected.collect())
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_daily_counts_stream_emits_closed_days(spark, scratch_dir, scale):
+    from reelrank.sources.tables import read_ratings
+
+    folder = data_dir(scale)
+    got = jobs.stream_daily_rating_counts(spark, folder, "3 days", os.path.join(scratch_dir, "daily"))
+    r = read_ratings(spark, folder).where(
+        F.col("movie_id").isNotNull() & (F.col("rated_at") >= 0) & (F.col("rated_at") < 4102444800))
+    latest = r.agg(F.max("rated_at")).first()[0]
+    watermark = latest - 3 * 86400
+    day_start = F.col("rated_at") - F.pmod(F.col("rated_at"), F.lit(86400))
+    expected = (r.where(day_start + 86400 <= watermark)
+                .groupBy(F.to_date(F.timestamp_seconds(day_start)).alias("day"), "movie_id")
+                .agg(F.count(F.lit(1)).alias("ratings")))
+    assert_same_rows(got.collect(), expected.collect())
