@@ -126,8 +126,9 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     return valid_rows(classify_rating_lines(lines), ["user_id", "movie_id", "rating", "rated_at"])
 
 
-def delivery_day_start(file_name) -> F.Column:
-    """Epoch seconds of 00:00 UTC on the YYYYMMDD delivery date embedded in a file name."""
-    digits = F.regexp_extract(file_name, r"_([0-9]{8})_", 1)
+def delivery_day_start(file_name, prefix: str = "ratings_") -> F.Column:
+    """Epoch seconds of 00:00 UTC on the YYYYMMDD delivery date that follows ``prefix``
+    in a file name (``ratings_20260201_00000.csv``); NULL when there is none."""
+    digits = F.regexp_extract(file_name, "(?:^|/)" + prefix + r"([0-9]{8})", 1)
     day = F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd"))
     return day.cast("long")
