@@ -130,6 +130,27 @@ def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                     "users"))
 
 
+def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie and UTC month of rated_at in [0, 2100) with ratings: the month's
+    count and mean, and the running count and mean of all ratings up to and
+    including that month, to spot films whose reception drifts.
+
+    Ratings are reduced to (movie, month) totals first, so the running sums are a
+    window over one movie's months only, however many ratings the movie has.
+    """
+    r = read_ratings(spark, data_dir).where(
+        F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
+        & (F.col("rated_at") >= 0) & (F.col("rated_at") < FUTURE_EPOCH))
+    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    monthly = (r.groupBy("movie_id", month.alias("month"))
+               .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_s")))
+    upto = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (monthly.withColumn("running_ratings", F.sum("ratings").over(upto))
+            .withColumn("_rs", F.sum("_s").over(upto))
+            .select("movie_id", "month", "ratings", (F.col("_s") / F.col("ratings")).alias("mean_rating"),
+                    "running_ratings", (F.col("_rs") / F.col("running_ratings")).alias("running_mean")))
+
+
 def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie with ratings: count, min, max, exact median, sample standard deviation.
 
@@ -347,6 +368,19 @@ FROM ratings WHERE rated_at >= 0 AND rated_at < 4102444800
 GROUP BY 1
 """
 
+RATING_TREND_SQL = """
+WITH monthly AS (
+  SELECT movie_id, strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month,
+         count(*) AS ratings, sum(rating) AS s
+  FROM ratings
+  WHERE movie_id IS NOT NULL AND rating IS NOT NULL AND rated_at >= 0 AND rated_at < 4102444800
+  GROUP BY 1, 2)
+SELECT movie_id, month, ratings, s / ratings AS mean_rating,
+       sum(ratings) OVER w AS running_ratings, sum(s) OVER w / sum(ratings) OVER w AS running_mean
+FROM monthly
+WINDOW w AS (PARTITION BY movie_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 RATING_SPREAD_SQL = """
 SELECT movie_id, count(*) AS ratings, min(rating) AS min_rating, max(rating) AS max_rating,
        median(rating) AS median_rating, stddev_samp(rating) AS stddev_rating

@@ -27,6 +27,7 @@ CASES = [
     (reports.genre_pairs, reports.GENRE_PAIRS_SQL),
     (reports.ratings_by_month, reports.MONTHLY_RATINGS_SQL),
     (reports.movie_rating_stats, reports.RATING_SPREAD_SQL),
+    (reports.movie_rating_trend, reports.RATING_TREND_SQL),
     (reports.unknown_movie_ratings, reports.UNKNOWN_MOVIE_RATINGS_SQL),
     (reports.unrated_movies, reports.UNRATED_MOVIES_SQL),
     (reports.duplicate_rating_rows, reports.REPEATED_RATING_ROWS_SQL),
