@@ -15,7 +15,7 @@ Functions taking ``(spark, data_dir)`` read ``<data_dir>/movies.parquet`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round_half_up
@@ -180,6 +180,31 @@ def genre_movie_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return ranked_list(ranked, ["genre"], "rank", ["movie_id", "title", "year", "rating"], "movies")
 
 
+def tied_rankings(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
+    """Places in each genre's top ``n`` (and the first place below it) that a tie
+    on the mean decided: one row per ranked movie whose mean equals that of the
+    movie directly above it, with that movie's id and the key that split them
+    (year, title or movie_id), to review the tie-break rule.
+
+    Only the best n + 1 movies per genre are ranked (a group limit before the
+    shuffle), so the comparison with the row above is a window over n + 1 rows.
+    """
+    n = check_limit(n)
+    if n == 0:
+        raise ValueError("tied_rankings needs a positive n")
+    ranked = rank_movies(read_movies(spark, data_dir), read_ratings(spark, data_dir), n + 1,
+                         output_decimals=None)
+    above = Window.partitionBy("genre").orderBy("rank")
+    prev = {c: F.lag(c).over(above) for c in ("movie_id", "rating", "year", "title")}
+    decided_by = (F.when(F.col("_year") != F.col("year"), "year")
+                  .when(F.col("_title") != F.col("title"), "title")
+                  .otherwise("movie_id"))
+    return (ranked.select("*", *[e.alias(f"_{c}") for c, e in prev.items()])
+            .where(F.col("rating") == F.col("_rating"))
+            .select("genre", "rank", "movie_id", "title", "year", F.col("rating").alias("mean_rating"),
+                    F.col("_movie_id").alias("above_movie_id"), decided_by.alias("decided_by")))
+
+
 def top_movies_per_decade(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Best ``n`` movies per genre within each release decade (decade = year - year % 10)."""
     n = check_limit(n)
@@ -409,6 +434,19 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, {half_up_sql
 FROM ranked WHERE rank <= 3
 """
 
+TIED_RANKINGS_SQL = f"""
+SELECT genre, rank, movie_id, title, year, mean_rating, above_movie_id,
+       CASE WHEN above_year <> year THEN 'year' WHEN above_title <> title THEN 'title'
+            ELSE 'movie_id' END AS decided_by
+FROM (
+  SELECT *, lag(movie_id) OVER w AS above_movie_id, lag(mean_rating) OVER w AS above_mean,
+         lag(year) OVER w AS above_year, lag(title) OVER w AS above_title
+  FROM ({EVERY_MOVIE_RANK_SQL}) ranked
+  WHERE rank <= 4
+  WINDOW w AS (PARTITION BY genre ORDER BY rank))
+WHERE mean_rating = above_mean
+"""
+
 MOVIE_MEANS_FROM_RATINGS_SQL = """
 SELECT movie_id, count(rating) AS rating_count, sum(rating) AS rating_sum,
        sum(rating) / nullif(count(rating), 0) AS mean_rating

@@ -12,6 +12,7 @@ CASES = [
     (ranking.top_movies_rounded, ranking.BEST_MOVIES_ROUNDED_RANK_SQL),
     (ranking.rank_movies_in_genre, ranking.EVERY_MOVIE_RANK_SQL),
     (ranking.top_movies_per_decade, ranking.BEST_MOVIES_PER_DECADE_SQL),
+    (ranking.tied_rankings, ranking.TIED_RANKINGS_SQL),
     (ranking.most_rated_movies_per_genre, ranking.MOST_RATED_PER_GENRE_SQL),
     (ranking.genre_catalog, ranking.CATALOG_BY_TITLE_SQL),
     (ranking.top_movies_latest_ratings, ranking.BEST_MOVIES_LATEST_RATINGS_SQL),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import re
 import unicodedata
 from datetime import datetime, timezone
@@ -154,3 +155,25 @@ def test_top_movies_from_mart(spark, scale, scratch_dir):
             expected.append((g, rank, r["movie_id"], r["title"], r["year"], float(r["rating"])))
     got = mart.top_movies_from_mart(spark, folder, warehouse=f"{scratch_dir}/warehouse2").collect()
     assert_same_rows(got, expected)
+
+
+def test_tied_rankings_on_built_ties(spark, scratch_dir):
+    # Made-up catalogue: equal means split by year, by title and by id.
+    movies_rows = [(1, "Alpha (2001)", "Drama"), (2, "Beta (2000)", "Drama"), (3, "Gamma (2000)", "Drama"),
+                   (4, "Gamma (2000)", "Drama|Comedy"), (5, "Delta (1999)", "Comedy"), (6, "Zeta (1990)", "Drama")]
+    ratings_rows = [(1, 1, 4.0, 0), (2, 2, 4.0, 0), (3, 3, 4.0, 0), (4, 4, 4.0, 0), (5, 5, 4.0, 0),
+                    (6, 6, 1.0, 0), (7, 1, 4.0, 0)]
+    folder = os.path.join(scratch_dir, "ties")
+    spark.createDataFrame(movies_rows, "movie_id bigint, title string, genres string") \
+        .write.parquet(os.path.join(folder, "movies.parquet"))
+    spark.createDataFrame(ratings_rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint") \
+        .write.parquet(os.path.join(folder, "ratings.parquet"))
+    got = ranking.tied_rankings(spark, folder, 3).collect()
+    expected = duck(folder).execute(ranking.TIED_RANKINGS_SQL).fetchall()
+    assert_same_rows(got, expected)
+    assert_same_rows(got, [
+        ("Drama", 2, 2, "Beta", 2000, 4.0, 1, "year"),
+        ("Drama", 3, 3, "Gamma", 2000, 4.0, 2, "title"),
+        ("Drama", 4, 4, "Gamma", 2000, 4.0, 3, "movie_id"),
+        ("Comedy", 2, 5, "Delta", 1999, 4.0, 4, "year"),
+    ])
