@@ -107,6 +107,19 @@ def test_export_top_movies_csv_is_one_parsable_file(spark, scratch_dir):
         assert row[0] == r["genre"] and row[1] == r["title"] and int(row[2]) == r["year"]
         assert float(row[3]) == pytest.approx(r["rating"])
 
+    def field(v):
+        text = str(v)
+        if any(ch in text for ch in ',"\r\n'):
+            return '"' + text.replace('"', '""') + '"'
+        return text
+
+    expected = ["genre,title,year,rating"] + [
+        ",".join(field(v) for v in (r["genre"], r["title"], r["year"], repr(r["rating"]))) for r in ranked]
+    assert [line for _, line in sorted((x["line_no"], x["line"]) for x in lines)] == expected
+    with open(parts[0], "rb") as fh:
+        data = fh.read()
+    assert data.decode("utf-8") == "".join(line + "\r\n" for line in expected)
+
 
 def test_mart_contract_counts(spark):
     folder = data_dir("odd")
