@@ -85,7 +85,7 @@ def read_data_file(spark: SparkSession, path: str, schema: T.StructType | None =
 def csv_to_parquet(spark: SparkSession, src: str, dst: str, options: dict | None = None) -> DataFrame:
     """Convert a CSV file to Parquet with inferred column types, keeping every row."""
     df = read_data_file(spark, src, options=options)
-    df.write.mode("overwrite").parquet(dst)
+    df.write.mode("errorifexists").parquet(dst)
     return spark.read.parquet(dst)
 
 
@@ -102,7 +102,7 @@ def parquet_to_csv(spark: SparkSession, src: str, dst: str, options: dict | None
     """Write a Parquet table as CSV (header, UTF-8, comma, doubled quotes, spaces kept)."""
     df = spark.read.parquet(src)
     check_csv_types(df)
-    df.write.mode("overwrite").options(**{**CSV_WRITE_OPTIONS, **(options or {})}).csv(dst)
+    df.write.mode("errorifexists").options(**{**CSV_WRITE_OPTIONS, **(options or {})}).csv(dst)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
@@ -154,4 +154,4 @@ def csv_lines(df: DataFrame, columns: list[str], order: list, header: list[str]
 def write_single_text(lines: DataFrame, path: str, line_sep: str = "\r\n") -> None:
     """Write (line_no, line) rows as one UTF-8 text file in line_no order."""
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("overwrite").option("lineSep", line_sep).text(path))
+     .write.mode("errorifexists").option("lineSep", line_sep).text(path))
