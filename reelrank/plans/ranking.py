@@ -434,6 +434,7 @@ SELECT genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, {half_up_sql
 FROM ranked WHERE rank <= 3
 """
 
+# tied_rankings with its default n = 3: places 1 to 4 of every genre.
 TIED_RANKINGS_SQL = f"""
 SELECT genre, rank, movie_id, title, year, mean_rating, above_movie_id,
        CASE WHEN above_year <> year THEN 'year' WHEN above_title <> title THEN 'title'
