@@ -2,12 +2,14 @@
 
 Jobs that store tables (landing tables, the mart, streaming checkpoints) put them
 under the folder the cluster names in ``spark.checkpoint.dir``. That folder must be
-shared by all executors; it is read from the session and never invented here.
+shared by all executors; it is read from the session. Only a local session does without.
 """
 
 from __future__ import annotations
 
 import posixpath
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,8 +52,15 @@ def build_session(master: str | None = None, app_name: str = "reelrank",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    Where it is unset, a session that runs in one process gets a new temporary folder, which
+    all its tasks can reach; on a cluster that is an error.
+    """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local($|\[)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="reelrank-")
+        spark.conf.set(CHECKPOINT_CONF, path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
