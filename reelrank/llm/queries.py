@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import language, minhash, mixing, subwords, top_products, toxicity, urls, vectors
+from reelrank.llm import attention, language, minhash, mixing, subwords, top_products, toxicity, urls, vectors
 from reelrank.sources.tables import read_table
 
 URL_RULES = [
@@ -75,6 +75,14 @@ def group_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return minhash.near_duplicate_documents(read_table(spark, sf_dir, "documents"), 85)
 
 
+def score_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's likelihood by word counts and by attention; one fold is held out from learning."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = fold("doc_id", 7) == 2
+    scores = attention.score_texts(docs, docs.filter(~held_out), subwords.load_pieces(piece_model(tokenizer_dir)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
 def encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's pieces under merge-dropout, and whether they decode to its text."""
     pieces = subwords.load_pieces(piece_model(tokenizer_dir))
