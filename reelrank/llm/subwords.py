@@ -28,6 +28,8 @@ SPACE = "▁"
 VARIANTS = 4
 #: Words of more characters get a heap of their own.
 LONG_WORD = 200
+#: Bytes of text encoded at a time; the arrays beside them take some 100 times as much.
+BLOCK = 1 << 21
 _NONE = np.int64(-1)
 _NEVER = np.iinfo(np.int64).max
 _GONE = -2
@@ -350,7 +352,7 @@ def encoder(spark: SparkSession, pieces: Pieces, dropout: float = 0.0, seed: int
             classes = mix(mix(keys.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
                               + np.uint64(seed % 2**64)) % np.uint64(VARIANTS) + np.uint64(seed % 2**64))
             ids, ends = [], [np.zeros(1, np.int64)]
-            for block in text_blocks(np.diff(offsets)):
+            for block in text_blocks(np.diff(offsets), BLOCK):
                 found, bounds = encode_bytes(shared.value, data, offsets[block.start:block.stop + 1],
                                              dropout, classes[block])
                 ids.append(found)
@@ -375,7 +377,7 @@ def decoder(spark: SparkSession, pieces: Pieces):
             bounds = np.concatenate(([0], np.cumsum(counts)))
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             texts = []
-            for block in text_blocks(counts, 1 << 22):
+            for block in text_blocks(counts, BLOCK):
                 own = bounds[block.start:block.stop + 1]
                 data, offsets = decode_ids(shared.value, ids[own[0]:own[-1]], own - own[0])
                 texts.append(pa.LargeStringArray.from_buffers(
