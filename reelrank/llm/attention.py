@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.subwords import Pieces, encode_bytes, spread, text_buffers
@@ -37,7 +37,7 @@ _CHUNK = 1024
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT_WORDS = 200_000
 _HIDDEN = np.float32(-1e9)
-_BLOCK = 1 << 22
+_BLOCK = 1 << 21
 
 
 def pieces_of(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +218,17 @@ def log_chance(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray) -> np
     return np.add.reduceat(out / np.log(10) + share, starts, dtype=np.float64) if n else np.empty(0)
 
 
+def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> pd.DataFrame:
+    """All words from some count upwards, at most ``most``, sorted by ``word``."""
+    spectrum = counts.groupBy("n").agg(F.count("*").alias("words"))
+    # The distinct counts of rare words are few, and few words have any other count.
+    upward = Window.partitionBy(F.lit(1)).orderBy(F.desc("n"))
+    least = (spectrum.withColumn("upto", F.sum("words").over(upward)).filter(F.col("upto") <= most)
+             .agg(F.min("n")).first()[0])
+    found = counts.filter(F.col("n") >= F.lit(least)) if least is not None else counts.limit(0)
+    return found.toPandas().sort_values("word")
+
+
 def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int = 3000, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Score every text of ``docs`` by a model learned from ``train``.
@@ -242,12 +253,11 @@ def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int =
     texts = learned.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = total[0] + texts, total[1] + (texts > 0)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas().sort_values("word")
+    top = frequent_words(counts)
     drawn = learned.filter(F.pmod("order", F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(texts, 1))))
-    ids, bounds = pieces_of(pieces, [r["text"] for r in drawn.select("text").toLocalIterator()])
+    sampled = [pieces_of(pieces, [r["text"]])[0].astype(np.int64) for r in drawn.select("text").toLocalIterator()]
     spaced = (pieces.lengths > 0) & (pieces.data[np.minimum(pieces.starts, len(pieces.data) - 1)] == 32)
-    model = fit_attention(np.split(ids.astype(np.int64), bounds[1:-1]) if texts else [], len(pieces.lengths),
-                          np.append(spaced, [False, False]))
+    model = fit_attention(sampled, len(pieces.lengths), np.append(spaced, [False, False]))
     shared = spark.sparkContext.broadcast((pieces, model, top["word"].to_numpy(), top["n"].to_numpy()))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
