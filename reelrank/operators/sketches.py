@@ -1,15 +1,11 @@
-"""Mergeable summaries: distinct-count sketches and a heavy-hitter summary.
+"""Distinct-count sketches.
 
-Both are built per task and merged, so the shuffle carries one small summary per
+They are built per task and merged, so the shuffle carries one small summary per
 task and key instead of the raw rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog precision: 2^14 buckets, about 0.8% standard error; small sets are
@@ -29,36 +25,3 @@ def merge_sketches(col: str):
 
 def sketch_estimate(col: str):
     return F.hll_sketch_estimate(F.col(col))
-
-
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce a counter map to at most ``capacity`` entries by subtracting the
-    (capacity+1)-th largest count from every entry (Misra-Gries)."""
-    if len(counts) <= capacity:
-        return counts
-    values = sorted(counts.values(), reverse=True)
-    cut = values[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def heavy_hitter_summary(df: DataFrame, key: str, capacity: int) -> DataFrame:
-    """Per task, a Misra-Gries summary of ``key`` with at most ``capacity`` counters.
-
-    Each summary count underestimates the task's true count by at most
-    rows_in_task / (capacity + 1); summing the summaries of all tasks per key
-    therefore underestimates the total by at most total_rows / (capacity + 1).
-    Rows stream through Arrow batches; memory per task stays O(capacity).
-    """
-    key_type = df.schema[key].dataType.simpleString()
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
-        for batch in batches:
-            for k, v in batch[key].value_counts().items():
-                counts[k] = counts.get(k, 0) + int(v)
-            if len(counts) > 4 * capacity:
-                counts = _misra_gries(counts, capacity)
-        counts = _misra_gries(counts, capacity)
-        yield pd.DataFrame({key: list(counts.keys()), "count": list(counts.values())})
-
-    return df.select(key).mapInPandas(summarise, f"{key} {key_type}, count long")

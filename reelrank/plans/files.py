@@ -21,7 +21,8 @@ def parquet_to_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or fresh_work_path(spark, "movies-csv")
     files.parquet_to_csv(spark, table_path(data_dir, "movies"), out)
-    return files.read_csv(spark, out, schemas.MOVIES)
+    # A quoted title may hold a line break.
+    return files.read_csv(spark, out, schemas.MOVIES, options={"multiLine": "true"})
 
 
 def file_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,11 +115,17 @@ def genre_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("p.genre_a", "p.genre_b").agg(F.count(F.lit(1)).alias("movies")))
 
 
+def utc_month(seconds: str):
+    """YYYY-MM in UTC of epoch seconds, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.col(seconds) / 86400).cast("int"))
+    return F.date_format(day, "yyyy-MM")
+
+
 def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC month (YYYY-MM) of rated_at in [0, 2100): rows, ratings, mean_rating, users."""
     r = read_ratings(spark, data_dir).where(
         (F.col("rated_at") >= 0) & (F.col("rated_at") < FUTURE_EPOCH))
-    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    month = utc_month("rated_at")
     per_user = (r.groupBy(month.alias("month"), "user_id")
                 .agg(F.count(F.lit(1)).alias("rows"), F.count("rating").alias("n"),
                      F.sum("rating").alias("s")))
@@ -141,7 +147,7 @@ def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     r = read_ratings(spark, data_dir).where(
         F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
         & (F.col("rated_at") >= 0) & (F.col("rated_at") < FUTURE_EPOCH))
-    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM")
+    month = utc_month("rated_at")
     monthly = (r.groupBy("movie_id", month.alias("month"))
                .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_s")))
     upto = Window.partitionBy("movie_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
@@ -257,7 +263,7 @@ def movies_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("title_over_255", F.length("title") > MART_TITLE_MAX),
         ("null_genres", F.col("genres").isNull()),
         ("placeholder_only", text.trim_spaces("genres") == NO_GENRE),
-        ("no_usable_genre", F.coalesce(F.size(usable) == 0, F.lit(True))),
+        ("no_usable_genre", usable.isNull() | (F.size(usable) == 0)),
         ("blank_token", F.exists(trimmed, lambda g: g == "")),
         ("repeated_token", F.size(F.array_distinct(nonblank)) < F.size(nonblank)),
         ("genre_over_30", F.exists(trimmed, lambda g: F.length(g) > MART_GENRE_MAX)),

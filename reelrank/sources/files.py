@@ -120,6 +120,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def _required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that a Parquet file, or the first file of a folder, stores as never NULL.
+
+    Spark's reader calls every column nullable, so the footer is asked itself.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(conf)
+    if fs.getFileStatus(place).isDirectory():
+        parts = sorted(s.getPath().toString() for s in fs.listStatus(place)
+                       if s.isFile() and not s.getPath().getName().startswith(("_", ".")))
+        if not parts:
+            return set()
+        place = jvm.org.apache.hadoop.fs.Path(parts[0])
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(
+        jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(place, conf))
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if f.getRepetition().toString() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The stored schema of each file, without reading rows: table, position, name, type, nullable.
 
@@ -128,9 +151,11 @@ def file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     rows = []
     for path in paths:
         df = read_data_file(spark, path)
+        required = _required_columns(spark, path) if file_format(path) == "parquet" else set()
         table = posixpath.splitext(posixpath.basename(path.rstrip("/")))[0]
         for i, field in enumerate(df.schema.fields, start=1):
-            rows.append((table, i, field.name, field.dataType.simpleString().lower(), field.nullable))
+            rows.append((table, i, field.name, field.dataType.simpleString().lower(),
+                         field.name not in required))
     return spark.createDataFrame(
         rows, "table string, position int, name string, type string, nullable boolean")
 

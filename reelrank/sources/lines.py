@@ -130,5 +130,5 @@ def delivery_day_start(file_name, prefix: str = "ratings_") -> F.Column:
     """Epoch seconds of 00:00 UTC on the YYYYMMDD delivery date that follows ``prefix``
     in a file name (``ratings_20260201_00000.csv``); NULL when there is none."""
     digits = F.regexp_extract(file_name, "(?:^|/)" + prefix + r"([0-9]{8})", 1)
-    day = F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd"))
-    return day.cast("long")
+    day = F.try_to_timestamp(F.when(digits != "", digits), F.lit("yyyyMMdd")).cast("date")
+    return F.unix_date(day).cast("long") * 86400

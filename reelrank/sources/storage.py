@@ -1,11 +1,12 @@
 """Stored tables: Parquet folders with an atomically switched current version.
 
 A table lives under ``root``: each write goes to a new folder ``root/v-<stamp>``,
-and only after that write has committed is the small pointer file
-``root/_CURRENT`` replaced (written beside it and renamed over it). Readers
-resolve the pointer first, so they see either the old or the new version, never
-a half-written one; a failed write leaves the pointer, and so the old version,
-untouched. Old versions are left in place for the operator to expire.
+and only after that write has committed does a small pointer file with the next
+number, ``root/_CURRENT-<number>``, appear (written under another name and renamed).
+Readers follow the highest number, so they see either the old or the new version,
+never a half-written one; a write that fails at any step leaves the old version
+current. No pointer is ever replaced or removed, and old versions are left in place
+for the operator to expire.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,7 +43,7 @@ def read_text_file(spark: SparkSession, path: str) -> str:
 
 
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small text file atomically: to a temporary name, then rename over ``path``."""
+    """Write a small new text file atomically: to a temporary name, then renamed to ``path``."""
     fs, hpath = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
@@ -51,9 +52,8 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         out.write(bytearray(content.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(tmp, hpath)
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        raise OSError(f"{path} could not be created; another writer may have published")
 
 
 class VersionedTable:
@@ -63,15 +63,23 @@ class VersionedTable:
         self.spark = spark
         self.root = root
 
-    @property
-    def pointer(self) -> str:
-        return posixpath.join(self.root, POINTER)
+    def _latest(self) -> int:
+        """Number of the newest pointer; 0 if nothing was published."""
+        fs, root = _fs(self.spark, self.root)
+        if not fs.exists(root):
+            return 0
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        return max((int(n.removeprefix(POINTER)) for n in names
+                    if n.startswith(POINTER) and n.removeprefix(POINTER).isdigit()), default=0)
+
+    def _pointer(self, number: int) -> str:
+        return posixpath.join(self.root, f"{POINTER}{number:09d}")
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.pointer)
+        return self._latest() > 0
 
     def current_path(self) -> str:
-        name = read_text_file(self.spark, self.pointer).strip()
+        name = read_text_file(self.spark, self._pointer(self._latest())).strip()
         return posixpath.join(self.root, name)
 
     def read(self) -> DataFrame:
@@ -85,7 +93,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        write_text_file(self.spark, self.pointer, name)
+        write_text_file(self.spark, self._pointer(self._latest() + 1), name)
         return path
 
     def publish_parts(self, parts: dict[str, DataFrame]) -> str:
@@ -93,7 +101,7 @@ class VersionedTable:
         name = _version_name()
         for part, df in parts.items():
             df.write.mode("error").parquet(posixpath.join(self.root, name, part))
-        write_text_file(self.spark, self.pointer, name)
+        write_text_file(self.spark, self._pointer(self._latest() + 1), name)
         return posixpath.join(self.root, name)
 
     def read_part(self, part: str) -> DataFrame:

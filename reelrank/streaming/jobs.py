@@ -38,10 +38,13 @@ from reelrank.sources.tables import read_movies
 
 def stream_files(spark: SparkSession, folder: str, schema, glob: str | None = None,
                  files_per_batch: int | None = None) -> DataFrame:
-    """A file stream of Parquet files in ``folder`` (optionally only names matching ``glob``)."""
+    """A file stream of the Parquet files in ``folder``.
+
+    With ``glob``, of the files and of the folders of part files whose names match it.
+    """
     reader = spark.readStream.schema(schema)
     if glob:
-        reader = reader.option("pathGlobFilter", glob)
+        folder = posixpath.join(folder, glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(folder)
@@ -207,7 +210,8 @@ def daily_rating_counts(ratings: DataFrame, lateness: str = "3 days") -> DataFra
               .withWatermark("ts", lateness))
     return (events.groupBy(F.window("ts", "1 day").alias("day"), "movie_id")
             .agg(F.count(F.lit(1)).alias("ratings"))
-            .select(F.to_date(F.col("day.start")).alias("day"), "movie_id", "ratings"))
+            .select(F.date_from_unix_date(F.floor(F.unix_seconds("day.start") / 86400).cast("int")).alias("day"),
+                    "movie_id", "ratings"))
 
 
 def stream_daily_rating_counts(spark: SparkSession, data_dir: str, lateness: str = "3 days",
@@ -280,11 +284,9 @@ def stream_catalog_corrections(spark: SparkSession, data_dir: str, root: str | N
 class MartRefreshStream:
     """Keep the stored mart current as rating-line files arrive.
 
-    Per batch: parse the lines, add their per-movie totals to the stored totals and
-    republish the mart (atomic version switch). The ids of applied batches are
-    part of the same state version as the totals, so a batch replayed after a
-    failure is recognised and never counted twice; the mart is republished from
-    the state either way, which completes a batch interrupted after the switch.
+    Each batch is a refresh of the mart, which keeps one ledger of the delivered files it
+    has counted, so neither a replayed batch nor an earlier batch refresh counts a file
+    twice. All lines of a delivered file must arrive in one batch.
     """
 
     def __init__(self, spark: SparkSession, mart: MovieMart, landed_movies: DataFrame):
@@ -293,26 +295,8 @@ class MartRefreshStream:
         self.movies = landed_movies
         self.checkpoint = posixpath.join(mart.root, "_stream_checkpoint")
 
-    def _applied_batches(self) -> DataFrame:
-        state = self.mart.state
-        if state.exists() and path_exists(self.spark, posixpath.join(state.current_path(), "batches")):
-            return state.read_part("batches")
-        return self.spark.createDataFrame([], "batch_id long")
-
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.mart.state
-        applied = self._applied_batches()
-        if applied.where(F.col("batch_id") == F.lit(batch_id)).isEmpty():
-            parsed = L.parse_rating_lines(batch)
-            new_totals = (parsed.where(F.col("movie_id").isNotNull())
-                          .select("movie_id", numeric.to_units("rating").alias("u"))
-                          .groupBy("movie_id")
-                          .agg(F.count("u").alias("rating_count"), F.sum("u").alias("rating_units")))
-            merged = aggregate.merge_decimal_totals(state.read_part("totals"), new_totals)
-            files = state.read_part("files").unionByName(batch.select("file_name").distinct())
-            batches = applied.unionByName(self.spark.createDataFrame([(batch_id,)], "batch_id long"))
-            state.publish_parts({"totals": merged, "files": files, "batches": batches})
-        self.mart.publish(self.movies, state.read_part("totals"))
+        self.mart.refresh(self.movies, batch)
 
     def run(self, lines: DataFrame, continuous: bool = False):
         return _run(lines, self.checkpoint, self._apply, "append", continuous)

@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session, the test data folders and DuckDB views."""
+"""Shared fixtures: one local Spark session and scratch folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -11,14 +10,6 @@ import pytest
 from reelrank.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -33,46 +24,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def duck(folder: str):
-    """A DuckDB connection with one view per Parquet table of ``folder``."""
-    import duckdb
-
-    con = duckdb.connect()
-    for name in ("movies", "ratings", "movie_lines", "rating_lines"):
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(tuple(v))
-    return v
-
-
-def _key(row):
-    return tuple((x is None, "" if x is None else repr(x)) for x in row)
-
-
-def normalized(rows) -> list:
-    out = [tuple(_norm(x) for x in r) for r in rows]
-    return sorted(out, key=_key)
-
-
-def assert_same_rows(spark_rows, duck_rows):
-    a = normalized(spark_rows)
-    b = normalized(duck_rows)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the SQL statement"
-    for x, y in zip(a, b):
-        assert x == y, f"first difference: {x} != {y}"

@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from reelrank.plans import delivery, mart, ranking, reports
 from reelrank.sources import lines as L
 

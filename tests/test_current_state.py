@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from reelrank.plans import delivery, files, mart, ranking
 
 SCALES = ["sf0.001", "odd"]

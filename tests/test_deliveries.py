@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from reelrank.plans import delivery
 from reelrank.sources import lines as L
 from reelrank.sources.tables import read_movie_lines, read_rating_lines

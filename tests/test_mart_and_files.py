@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck
+from helpers import assert_same_rows, data_dir, duck
 from reelrank.plans import files, mart, ranking
 
 SCALES = ["sf0.001", "odd"]

@@ -8,7 +8,7 @@ import contextlib
 import io
 import os
 
-from conftest import data_dir
+from helpers import data_dir
 from reelrank.plans import mart, ranking
 
 

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from helpers import assert_same_rows, data_dir
 from reelrank import schemas
 from reelrank.plans import delivery, ranking
 from reelrank.streaming import jobs
