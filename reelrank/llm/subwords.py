@@ -29,7 +29,7 @@ VARIANTS = 4
 #: Words of more characters get a heap of their own.
 LONG_WORD = 200
 #: Bytes of text encoded at a time; the arrays beside them take some 100 times as much.
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 _NONE = np.int64(-1)
 _NEVER = np.iinfo(np.int64).max
 _GONE = -2
@@ -43,7 +43,7 @@ class WordStore:
     no result.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 400_000
 
     def __init__(self) -> None:
         self.dropout = 0.0
@@ -377,7 +377,7 @@ def decoder(spark: SparkSession, pieces: Pieces):
             bounds = np.concatenate(([0], np.cumsum(counts)))
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             texts = []
-            for block in text_blocks(counts, BLOCK):
+            for block in text_blocks(counts, BLOCK // 4):
                 own = bounds[block.start:block.stop + 1]
                 data, offsets = decode_ids(shared.value, ids[own[0]:own[-1]], own - own[0])
                 texts.append(pa.LargeStringArray.from_buffers(
