@@ -94,8 +94,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
     def sample(df: DataFrame, size: int, total: int) -> DataFrame:
         return df.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, size / max(total, 1))))
 
-    toxic = (rows.join(sample(marks.filter("toxic = 1"), toxic_sample, share["toxic"]).select("id").distinct(), "id",
-                       "left_semi").withColumn("toxic", F.lit(True)))
+    # About toxic_sample ids at any size of the input: sent to the texts, which then stay where they are.
+    examples = F.broadcast(sample(marks.filter("toxic = 1"), toxic_sample, share["toxic"]).select("id").distinct())
+    toxic = rows.join(examples, "id", "left_semi").withColumn("toxic", F.lit(True))
     texts = (toxic.unionByName(sample(rows, unlabelled_sample, rows.count()).withColumn("toxic", F.lit(False)))
              .select("toxic", "text").persist())
 
