@@ -49,17 +49,17 @@ def title_or_whole(c) -> Column:
     return F.coalesce(title_name(c), trim_spaces(c))
 
 
-def genre_pieces(c) -> Column:
-    """Split a genre list at every '|', keeping empty pieces (``A||B`` gives three)."""
-    return F.split(_col(c), "[|]", -1)
+def genre_pieces(c, separator: str = GENRE_SEPARATOR) -> Column:
+    """Split a genre list at every separator, keeping empty pieces (``A||B`` gives three)."""
+    return F.split(_col(c), rf"\Q{separator}\E", -1)
 
 
-def clean_genres(c) -> Column:
+def clean_genres(c, separator: str = GENRE_SEPARATOR) -> Column:
     """Trimmed genre tokens in order; empty tokens and the placeholder dropped, repeats kept.
 
     NULL or empty lists give an empty array.
     """
-    tokens = F.transform(genre_pieces(c), trim_spaces)
+    tokens = F.transform(genre_pieces(c, separator), trim_spaces)
     kept = F.filter(tokens, lambda g: (g != "") & (g != NO_GENRE))
     return F.coalesce(kept, F.array().cast("array<string>"))
 

@@ -25,7 +25,8 @@ def parse_titles(movies: DataFrame) -> DataFrame:
     )
 
 
-def usable_movies(movies: DataFrame, genres: bool = True) -> DataFrame:
+def usable_movies(movies: DataFrame, genres: bool = True,
+                  genre_separator: str = text.GENRE_SEPARATOR) -> DataFrame:
     """Catalogue rows whose title yields a non-empty name and a year.
 
     Returns movie_id, title, year and, with ``genres``, the clean genre array.
@@ -36,7 +37,7 @@ def usable_movies(movies: DataFrame, genres: bool = True) -> DataFrame:
         text.title_year("title").alias("year"),
     ]
     if genres:
-        cols.append(text.clean_genres("genres").alias("genre_list"))
+        cols.append(text.clean_genres("genres", genre_separator).alias("genre_list"))
     return (movies.select(*cols)
             .where(F.col("year").isNotNull() & (F.col("title") != "")))
 

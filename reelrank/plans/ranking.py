@@ -19,26 +19,29 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import round_half_up
+from reelrank.functions.text import GENRE_SEPARATOR, trim_spaces
 from reelrank.operators import aggregate, catalog
 from reelrank.operators.dedup import latest_user_ratings as latest_ratings_of
 from reelrank.operators.filters import RankFilters, apply_filters, genre_level, movie_level
 from reelrank.operators.ranking import check_limit, movie_order, rank_within, ranked_list
-from reelrank.sources.tables import read_movies, read_ratings
+from reelrank.sources.tables import read_movies, read_ratings, read_table
 
 RANKED_COLUMNS = ["genre", "rank", "movie_id", "title", "year", "rating"]
 
 
-def filtered_genre_rows(movies: DataFrame, filters: RankFilters | None = None) -> DataFrame:
+def filtered_genre_rows(movies: DataFrame, filters: RankFilters | None = None,
+                        genre_separator: str = GENRE_SEPARATOR) -> DataFrame:
     """Clean movie-genre rows that pass the filters: movie_id, title, year, genre."""
     f = filters or RankFilters()
-    usable = apply_filters(catalog.usable_movies(movies), movie_level(f))
+    usable = apply_filters(catalog.usable_movies(movies, genre_separator=genre_separator), movie_level(f))
     rows = usable.select("movie_id", "title", "year", F.explode("genre_list").alias("genre"))
     return apply_filters(rows, genre_level(f))
 
 
 def rank_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 3,
                 filters: RankFilters | None = None, rank_decimals: int | None = None,
-                complete_rows_only: bool = False, output_decimals: int | None = 2) -> DataFrame:
+                complete_rows_only: bool = False, output_decimals: int | None = 2,
+                genre_separator: str = GENRE_SEPARATOR) -> DataFrame:
     """Best ``n`` movies per genre (0 = all) by mean rating.
 
     ``rank_decimals`` ranks on the mean rounded to that many places (near-ties then
@@ -48,7 +51,7 @@ def rank_movies(movies: DataFrame, ratings: DataFrame, n: int | None = 3,
     if complete_rows_only:
         ratings = ratings.dropna(how="any")
     means = aggregate.rated_means(ratings).select("movie_id", "mean_rating")
-    return rank_from_means(movies, means, n, filters, rank_decimals, output_decimals)
+    return rank_from_means(movies, means, n, filters, rank_decimals, output_decimals, genre_separator)
 
 
 def rank_movies_from_totals(movies: DataFrame, totals: DataFrame, n: int | None = 3,
@@ -61,10 +64,10 @@ def rank_movies_from_totals(movies: DataFrame, totals: DataFrame, n: int | None
 
 def rank_from_means(movies: DataFrame, means: DataFrame, n: int | None = 3,
                     filters: RankFilters | None = None, rank_decimals: int | None = None,
-                    output_decimals: int | None = 2) -> DataFrame:
+                    output_decimals: int | None = 2, genre_separator: str = GENRE_SEPARATOR) -> DataFrame:
     """Join per-movie means (movie_id, mean_rating) to the clean catalogue and rank per genre."""
     n = check_limit(n)
-    rows = filtered_genre_rows(movies, filters).join(means, "movie_id", "inner")
+    rows = filtered_genre_rows(movies, filters, genre_separator).join(means, "movie_id", "inner")
     score = "mean_rating"
     if rank_decimals is not None:
         rows = rows.withColumn("_score", round_half_up("mean_rating", rank_decimals))
@@ -180,6 +183,14 @@ def genre_movie_lists(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return ranked_list(ranked, ["genre"], "rank", ["movie_id", "title", "year", "rating"], "movies")
 
 
+def unpack_genre_lists(lists: DataFrame, n: int = 3) -> DataFrame:
+    """The stored lists of ``genre_movie_lists`` as flat rows: the first ``n`` entries of each (0 = all)."""
+    n = check_limit(n)
+    entries = F.slice("movies", 1, n) if n else F.col("movies")
+    return (lists.select("genre", F.posexplode(entries).alias("_place", "_movie"))
+            .select("genre", (F.col("_place") + 1).cast("int").alias("position"), "_movie.*"))
+
+
 def tied_rankings(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Places in each genre's top ``n`` (and the first place below it) that a tie
     on the mean decided: one row per ranked movie whose mean equals that of the
@@ -218,6 +229,24 @@ def top_movies_per_decade(spark: SparkSession, data_dir: str, n: int = 3) -> Dat
             .orderBy("genre", "decade", "rank"))
 
 
+def top_movies_by_market(spark: SparkSession, data_dir: str, n: int = 3, language: str = "") -> DataFrame:
+    """Best ``n`` movies per genre (0 = all) in each country that released them.
+
+    With ``language`` only releases in that language count. Codes compare without outer
+    spaces and case; a country listed again for a movie counts once.
+    """
+    releases = read_table(spark, data_dir, "releases")
+    if language.strip(" "):
+        releases = releases.where(F.lower(trim_spaces("language")) == language.strip(" ").lower())
+    markets = (releases.select("movie_id", F.upper(trim_spaces("country")).alias("country"))
+               .where(F.col("country") != "").distinct())
+    means = aggregate.rated_means(read_ratings(spark, data_dir)).select("movie_id", "mean_rating")
+    rows = catalog.movie_genre_rows(read_movies(spark, data_dir)).join(means, "movie_id").join(markets, "movie_id")
+    return (rank_within(rows, ["country", "genre"], movie_order("mean_rating"), n)
+            .select("country", "genre", "rank", "movie_id", "title", "year",
+                    round_half_up("mean_rating", 2).alias("rating")))
+
+
 def most_rated_movies_per_genre(spark: SparkSession, data_dir: str, n: int = 3, genres: str = "",
                                 year_from: int = 0, year_to: int = 0, title: str = "") -> DataFrame:
     """Movies with the most non-NULL ratings per genre (ties: mean, year desc, title, movie_id)."""
@@ -412,6 +441,22 @@ SELECT genre,
 FROM genre_rows
 """
 
+# The best three movies per country and genre, releases in any language.
+BEST_MOVIES_PER_MARKET_SQL = f"""
+WITH {CLEAN_GENRE_ROWS_SQL}, {MOVIE_MEANS_SQL},
+markets AS (
+  SELECT DISTINCT movie_id, upper(trim(country, ' ')) AS country FROM releases WHERE trim(country, ' ') <> ''
+),
+ranked AS (
+  SELECT k.country, g.genre, g.movie_id, g.title, g.year, m.s, m.c,
+         row_number() OVER (PARTITION BY k.country, g.genre
+                            ORDER BY m.mean_rating DESC, g.year DESC, g.title, g.movie_id) AS rank
+  FROM genre_rows g JOIN means m USING (movie_id) JOIN markets k USING (movie_id)
+)
+SELECT country, genre, CAST(rank AS INTEGER) AS rank, movie_id, title, year, {half_up_sql('s', 'c')} AS rating
+FROM ranked WHERE rank <= 3
+"""
+
 # Each user's latest rating per movie, then the ranking over those.
 BEST_MOVIES_LATEST_RATINGS_SQL = f"""
 WITH {CLEAN_GENRE_ROWS_SQL},

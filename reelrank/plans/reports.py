@@ -92,15 +92,17 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_genre_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per user and genre: number and mean of the user's ratings of movies with that genre."""
+    """Per user and genre: number and mean of the user's ratings of movies with that genre.
+
+    Ratings meet the genres as they are: users rarely rate a movie twice, so grouping by
+    user and movie first would shuffle nearly every rating for nothing.
+    """
     r = read_ratings(spark, data_dir).where(
         F.col("user_id").isNotNull() & F.col("rating").isNotNull() & F.col("movie_id").isNotNull())
-    per_pair = (r.groupBy("user_id", "movie_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
     genres = catalog.movie_distinct_genre_rows(read_movies(spark, data_dir), need_title=False)
-    return (per_pair.join(genres, "movie_id")
+    return (r.join(genres, "movie_id")
             .groupBy("user_id", "genre")
-            .agg(F.sum("n").alias("ratings"), F.sum("s").alias("_s"))
+            .agg(F.count(F.lit(1)).alias("ratings"), F.sum("rating").alias("_s"))
             .select("user_id", "genre", "ratings", (F.col("_s") / F.col("ratings")).alias("mean_rating")))
 
 
@@ -136,6 +138,27 @@ def ratings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
                     "users"))
 
 
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of users' first rating (cohort) and number of months since: how many still rate.
+
+    Only rows with a user and a rated_at in [0, 2100) count; months are UTC. A user's
+    months are gathered in one value, which the calendar bounds.
+    """
+    r = read_ratings(spark, data_dir).where(
+        F.col("user_id").isNotNull() & (F.col("rated_at") >= 0) & (F.col("rated_at") < FUTURE_EPOCH))
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    months = (r.groupBy("user_id").agg(F.collect_set(F.year(day) * 12 + F.month(day) - 1).alias("months"))
+              .select(F.array_min("months").alias("first"), F.explode("months").alias("month")))
+    active = (months.groupBy("first", (F.col("month") - F.col("first")).alias("months_since"))
+              .agg(F.count(F.lit(1)).alias("active_users")))
+    # Every user of a cohort rates in its first month.
+    cohort_users = F.max("active_users").over(Window.partitionBy("first"))
+    return (active.withColumn("cohort_users", cohort_users)
+            .select(F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort"),
+                    "months_since", "active_users", "cohort_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
 def movie_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie and UTC month of rated_at in [0, 2100) with ratings: the month's
     count and mean, and the running count and mean of all ratings up to and
@@ -367,6 +390,19 @@ FROM any_genres a JOIN any_genres b ON a.movie_id = b.movie_id AND a.genre < b.g
 GROUP BY a.genre, b.genre
 """
 
+USER_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT user_id, date_trunc('month', make_timestamp(rated_at * 1000000)) AS month
+  FROM ratings WHERE user_id IS NOT NULL AND rated_at >= 0 AND rated_at < 4102444800
+),
+cohorts AS (SELECT user_id, min(month) AS cohort FROM months GROUP BY user_id),
+sizes AS (SELECT cohort, count(*) AS cohort_users FROM cohorts GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       count(*) AS active_users, cohort_users, count(*) / cohort_users AS retention
+FROM months JOIN cohorts USING (user_id) JOIN sizes USING (cohort)
+GROUP BY cohort, month, cohort_users
+"""
+
 MONTHLY_RATINGS_SQL = """
 SELECT strftime(make_timestamp(rated_at * 1000000), '%Y-%m') AS month, count(*) AS rows,
        count(rating) AS ratings, avg(rating) AS mean_rating, count(DISTINCT user_id) AS users

@@ -66,12 +66,15 @@ def _run(query_df: DataFrame, checkpoint: str, handler=None, output_mode: str =
 
 def merge_by_key(table: VersionedTable, updates: DataFrame, keys: list[str]) -> None:
     """Publish a new version of ``table`` where ``updates`` replace rows with equal keys."""
-    if table.exists():
+    if not table.exists():
+        table.publish(updates)
+        return
+    updates = updates.persist()  # used twice: to take rows out and to put rows in
+    try:
         kept = table.read().join(updates.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(updates.select(*kept.columns))
-    else:
-        merged = updates
-    table.publish(merged)
+        table.publish(kept.unionByName(updates.select(*kept.columns)))
+    finally:
+        updates.unpersist()
 
 
 # ----------------------------------------------------------------------------- landing

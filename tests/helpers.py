@@ -19,7 +19,7 @@ def duck(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("movies", "ratings", "movie_lines", "rating_lines"):
+    for name in ("movies", "ratings", "movie_lines", "rating_lines", "releases", "activity"):
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

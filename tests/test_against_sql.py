@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck
-from reelrank.plans import ranking, reports
+from reelrank.plans import ranking, reports, visits
 
 CASES = [
     (ranking.top_movies, ranking.BEST_MOVIES_PER_GENRE_SQL),
     (ranking.top_movies_rounded, ranking.BEST_MOVIES_ROUNDED_RANK_SQL),
     (ranking.rank_movies_in_genre, ranking.EVERY_MOVIE_RANK_SQL),
     (ranking.top_movies_per_decade, ranking.BEST_MOVIES_PER_DECADE_SQL),
+    (ranking.top_movies_by_market, ranking.BEST_MOVIES_PER_MARKET_SQL),
     (ranking.tied_rankings, ranking.TIED_RANKINGS_SQL),
     (ranking.most_rated_movies_per_genre, ranking.MOST_RATED_PER_GENRE_SQL),
     (ranking.genre_catalog, ranking.CATALOG_BY_TITLE_SQL),
@@ -27,6 +28,8 @@ CASES = [
     (reports.user_genre_profile, reports.USER_GENRE_PROFILE_SQL),
     (reports.genre_pairs, reports.GENRE_PAIRS_SQL),
     (reports.ratings_by_month, reports.MONTHLY_RATINGS_SQL),
+    (reports.user_retention, reports.USER_RETENTION_SQL),
+    (visits.session_activity, visits.SESSION_ACTIVITY_SQL),
     (reports.movie_rating_stats, reports.RATING_SPREAD_SQL),
     (reports.movie_rating_trend, reports.RATING_TREND_SQL),
     (reports.unknown_movie_ratings, reports.UNKNOWN_MOVIE_RATINGS_SQL),

@@ -121,10 +121,15 @@ def test_export_top_movies_csv_is_one_parsable_file(spark, scratch_dir):
     assert data.decode("utf-8") == "".join(line + "\r\n" for line in expected)
 
 
-def test_mart_contract_counts(spark):
-    folder = data_dir("odd")
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_mart_contract_counts(spark, scale):
+    folder = data_dir(scale)
     got = dict(mart.check_mart_contract(spark, folder).collect())
     assert set(got) == set(mart.MART_RULES)
-    assert all(v >= 0 for v in got.values())
+    con = duck(folder)
+    rated = exact_means(con)
+    rows = [r for r in con.execute(ranking.MOVIE_GENRE_ROWS_SQL).fetchall() if r[0] in rated]
+    assert got["title_too_long"] == sum(len(title) > 255 for _, title, _, _ in rows)
+    assert got["genre_too_long"] == sum(len(genre) > 30 for _, _, _, genre in rows)
     for rule in mart.BLOCKING_RULES:
         assert got[rule] == 0, rule
