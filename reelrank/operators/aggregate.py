@@ -28,17 +28,6 @@ def rating_totals(ratings: DataFrame, key: str = "movie_id") -> DataFrame:
                     F.try_divide("rating_sum", "rating_count").alias("mean_rating")))
 
 
-def merge_totals(*totals: DataFrame, key: str = "movie_id") -> DataFrame:
-    """Add (count, sum) totals from several sources and recompute the mean."""
-    union = totals[0].select(key, "rating_count", "rating_sum")
-    for t in totals[1:]:
-        union = union.unionByName(t.select(key, "rating_count", "rating_sum"))
-    return (union.groupBy(key)
-            .agg(F.sum("rating_count").alias("rating_count"), F.sum("rating_sum").alias("rating_sum"))
-            .select(key, "rating_count", "rating_sum",
-                    F.try_divide("rating_sum", "rating_count").alias("mean_rating")))
-
-
 def rated_means(ratings: DataFrame) -> DataFrame:
     """movie_id, mean_rating and rating_count for movies with at least one non-NULL rating."""
     return rating_totals(ratings).where(F.col("rating_count") > 0)

@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.session import fresh_work_path
+
 POINTER = "_CURRENT-"
 
 
@@ -56,6 +58,18 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         raise OSError(f"{path} could not be created; another writer may have published")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as an intermediate table in the shared folder and read it back.
+
+    The rows are computed once, survive lost executors, and later joins see the real
+    size of the table, so Spark can broadcast a small one or split a skewed one.
+    """
+    spark = df.sparkSession
+    path = fresh_work_path(spark, "intermediate", name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A Parquet table whose current version is switched atomically after each write."""
 
