@@ -22,9 +22,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import connected_components
-from reelrank.llm.tables import stored, whole_groups
+from reelrank.llm.tables import whole_groups
 from reelrank.llm.words import mix, text_blocks, word_hashes
+from reelrank.operators.components import connected_components
+from reelrank.sources.storage import stored
 
 SHINGLE_WORDS = 5
 BANDS = 7

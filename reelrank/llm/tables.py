@@ -1,26 +1,10 @@
-"""Intermediate tables in the shared folder, and whole groups out of sorted batches."""
+"""Whole groups out of sorted batches."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
-
-from reelrank.session import fresh_work_path
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in the shared folder and read it back.
-
-    The rows are computed once, survive lost executors, and later joins see the real
-    size of the table, so Spark can broadcast a small one or split a skewed one.
-    """
-    spark = df.sparkSession
-    path = fresh_work_path(spark, "llm", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``key`` so that no group is cut between two frames."""

@@ -18,10 +18,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.components import connected_components
 from reelrank.llm.minhash import first_reachable
-from reelrank.llm.tables import stored, whole_groups
+from reelrank.llm.tables import whole_groups
 from reelrank.llm.words import mix
+from reelrank.operators.components import connected_components
+from reelrank.sources.storage import stored
 
 CELL = 2.0
 #: Unrelated vectors that a bucket holds on average.
