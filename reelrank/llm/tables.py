@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 
+
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Regroup batches of rows sorted by ``key`` so that no group is cut between two frames."""
     held: list[pd.DataFrame] = []
