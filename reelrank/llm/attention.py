@@ -6,6 +6,10 @@ over the groups and then over the members of the piece's group. The most frequen
 classes of their own, the others share classes in which each has a fixed share. Long texts are scored in overlapping windows: the first positions of a window only
 give context, so every piece is scored exactly once.
 
+The piece frequencies come from the whole training part, and so do the weights: a start is
+fitted on a few texts, then every task goes on from it over its own share of all texts, and
+the tasks' weights are averaged.
+
 Beside the model's score stands a baseline from word counts over the whole training part.
 The counts of the most frequent words are sent to every task; all other words meet their
 counts in a join.
@@ -13,8 +17,9 @@ counts in a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import pickle
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.subwords import Pieces, encode_bytes, spread, text_buffers
+from reelrank.llm.subwords import BLOCK, Pieces, encode_bytes, spread, text_buffers
 from reelrank.llm.words import text_blocks, word_hashes
 from reelrank.sources.storage import stored
 
@@ -113,37 +118,68 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, targets: np.ndarray) -
     group, member = np.divmod(targets.ravel(), MEMBERS)
     row = np.arange(len(flat))
     dz = _softmax(flat @ w["group"] + w["group_bias"])
-    dm = _softmax((flat[:, None, :] @ w["member"][group])[:, 0] + w["member_bias"][group])
-    loss = float(-np.log(dz[row, group] * dm[row, member] + 1e-12).mean())
+    chance = dz[row, group]
     dz[row, group] -= 1
-    dm[row, member] -= 1
     dz /= len(flat)
-    dm /= len(flat)
+    dh = dz @ w["group"].T
     members, member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-    for g in np.unique(group):
-        own = group == g
-        members[g], member_bias[g] = flat[own].T @ dm[own], dm[own].sum(axis=0)
-    dh = (dz @ w["group"].T + (w["member"][group] @ dm[:, :, None])[:, :, 0]).reshape(h.shape)
+    order = np.argsort(group.astype(np.int8), kind="stable")
+    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    for g in np.flatnonzero(np.diff(cuts)):
+        own = order[cuts[g]:cuts[g + 1]]
+        inner = flat[own]
+        dm = _softmax(inner @ w["member"][g] + w["member_bias"][g])
+        at = np.arange(len(own)), member[own]
+        chance[own] *= dm[at]
+        dm[at] -= 1
+        dm /= len(flat)
+        members[g], member_bias[g] = inner.T @ dm, dm.sum(axis=0)
+        dh[own] += dm @ w["member"][g].T
+    loss = float(-np.log(chance + 1e-12).mean())
+    dh = dh.reshape(h.shape)
     da = dh @ v.transpose(0, 2, 1)
     ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
     dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ dh
     side = [(x.reshape(-1, WIDTH)) for x in (e, dq, dk, dv)]
     de = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
     embed = np.zeros_like(w["embed"])
-    np.add.at(embed, ids.ravel(), de.reshape(-1, WIDTH))
+    order = np.argsort(ids, axis=None, kind="stable")
+    met, first = np.unique(ids.ravel()[order], return_index=True)
+    embed[met] = np.add.reduceat(de.reshape(-1, WIDTH)[order], first, axis=0)
     return loss, {"embed": embed, "query": side[0].T @ side[1], "key": side[0].T @ side[2],
                   "value": side[0].T @ side[3], "group": flat.T @ dz, "group_bias": dz.sum(axis=0),
                   "member": members, "member_bias": member_bias,
                   "near": np.bincount(gap[~later], ds.sum(axis=0)[~later], WINDOW).astype(np.float32)}
 
 
+def _descend(w: dict[str, np.ndarray],
+             batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> dict[str, np.ndarray]:
+    """The parameters after one Adam step for each batch of windows, their targets and a learning rate."""
+    w = dict(w)
+    first = {k: np.zeros_like(v) for k, v in w.items()}
+    second = {k: np.zeros_like(v) for k, v in w.items()}
+    for step, (ids, targets, pace) in enumerate(batches, 1):
+        _, gradient = _gradients(w, ids, targets)
+        for name, g in gradient.items():
+            first[name] = 0.9 * first[name] + 0.1 * g
+            second[name] = 0.99 * second[name] + 0.01 * g * g
+            w[name] = (w[name] - np.float32(pace) * (first[name] / (1 - 0.9**step))
+                       / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+    return w
+
+
 def fit_attention(texts: list[np.ndarray], size: int, spaced: np.ndarray, steps: int = 1200, batch: int = 96,
-                  rate: float = 0.02) -> AttentionModel:
-    """Train on texts given as piece ids below ``size``; without texts the model stays as drawn."""
+                  rate: float = 0.02, counts: np.ndarray | None = None) -> AttentionModel:
+    """Train on texts given as piece ids below ``size``; without texts the model stays as drawn.
+
+    ``counts`` has the frequency of every piece, of beginnings (0) and of ends where ``texts``
+    are only some of the texts.
+    """
     random = np.random.default_rng(11)
     begin, end = size, size + 1
-    counts = np.bincount(np.concatenate([np.empty(0, np.int64), *texts]), minlength=size + 2).astype(np.float64)
-    counts[end] = len(texts)
+    if counts is None:
+        counts = np.bincount(np.concatenate([np.empty(0, np.int64), *texts]), minlength=size + 2).astype(np.float64)
+        counts[end] = len(texts)
     classes, share = piece_classes(counts, spaced)
 
     def draw(*shape: int) -> np.ndarray:
@@ -156,20 +192,72 @@ def fit_attention(texts: list[np.ndarray], size: int, spaced: np.ndarray, steps:
          "member": draw(GROUPS, WIDTH, MEMBERS), "member_bias": np.log(mass)}
     stream = np.concatenate([np.empty(0, np.int64), *(np.concatenate(([begin], t, [end])) for t in texts)])
     if len(stream) > WINDOW + 1:
-        first = {k: np.zeros_like(v) for k, v in w.items()}
-        second = {k: np.zeros_like(v) for k, v in w.items()}
-        for step in range(1, steps + 1):
-            at = random.integers(0, len(stream) - WINDOW, batch)[:, None] + np.arange(WINDOW)
-            _, gradient = _gradients(w, stream[at], classes[stream[at + 1]])
-            pace = np.float32(rate * min(1.0, 2 * (1 - step / (steps + 1))))
-            for name, g in gradient.items():
-                first[name] = 0.9 * first[name] + 0.1 * g
-                second[name] = 0.99 * second[name] + 0.01 * g * g
-                w[name] = (w[name] - pace * (first[name] / (1 - 0.9**step))
-                           / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+        def drawn() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+            for step in range(1, steps + 1):
+                at = random.integers(0, len(stream) - WINDOW, batch)[:, None] + np.arange(WINDOW)
+                yield stream[at], classes[stream[at + 1]], rate * min(1.0, 2 * (1 - step / (steps + 1)))
+
+        w = _descend(w, drawn())
     return AttentionModel(w, classes, share)
 
 
+def all_windows(model: AttentionModel, lists: Iterable[Iterable[np.ndarray]],
+                batch: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of windows and the piece after each position, which cover every piece and end once.
+
+    Only a last stretch shorter than a window is repeated to fill one.
+    """
+    random = np.random.default_rng(12)
+    rest = np.empty(0, np.int32)
+    begins, ends = np.array([model.begin], np.int32), np.array([model.end], np.int32)
+    for texts in lists:
+        stream = np.concatenate([rest, *(x for t in texts for x in (begins, t, ends))], dtype=np.int32)
+        whole = max(len(stream) - 1, 0) // WINDOW
+        begin = random.permutation(whole) * WINDOW
+        for low in range(0, whole, batch):
+            at = begin[low:low + batch, None] + np.arange(WINDOW)
+            yield stream[at], stream[at + 1]
+        rest = stream[whole * WINDOW:]
+    if len(rest) > 1:
+        last = np.resize(rest, WINDOW + 1)[None, :]
+        yield last[:, :-1], last[:, 1:]
+
+
+def fit_on_all(model: AttentionModel, encoded: DataFrame, batch: int = 1024, rate: float = 0.004) -> AttentionModel:
+    """Train ``model`` further on all texts of ``encoded``, whose column ``pieces`` has their piece ids.
+
+    Every task starts from the same weights. An embedding is averaged by how often the tasks
+    met its piece, the other weights by the tasks' numbers of windows.
+    """
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def train(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = shared.value
+        met, windows = np.zeros(len(model.piece_class), np.float32), np.float32(0)
+
+        def batches() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+            nonlocal met, windows
+            lists = (frame["pieces"].iloc[block] for frame in frames
+                     for block in text_blocks(frame["pieces"].str.len().to_numpy(np.int64), BLOCK))
+            for ids, after in all_windows(model, lists, batch):
+                met += np.bincount(ids.ravel(), minlength=len(met)).astype(np.float32)
+                windows += len(ids)
+                yield ids, model.piece_class[after], rate * len(ids) / batch
+
+        w = _descend(model.weights, batches())
+        if windows:
+            moved = {k: (v - model.weights[k]) * (met[:, None] if k == "embed" else windows) for k, v in w.items()}
+            yield pd.DataFrame({"moved": [pickle.dumps((moved, met, windows))]})
+
+    def add(a: tuple, b: tuple) -> tuple:
+        return {k: v + b[0][k] for k, v in a[0].items()}, a[1] + b[1], a[2] + b[2]
+
+    moved, met, windows = (encoded.select("pieces").mapInPandas(train, "moved binary").rdd
+                           .map(lambda row: pickle.loads(row[0])).treeReduce(add, 3))
+    return replace(model, weights={
+        k: v + moved[k] / (np.maximum(met, 1)[:, None] if k == "embed" else windows) for k, v in model.weights.items()})
+
+
 def log_chance(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """log10 of the model's probability of each text, its end included."""
     w, n = model.weights, len(bounds) - 1
@@ -229,15 +317,46 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> pd.DataFram
     return found.toPandas().sort_values("word")
 
 
+def encoded_texts(texts: DataFrame, pieces: Pieces) -> DataFrame:
+    """The stored piece ids (``pieces``) of every ``text``, beside its ``order``."""
+    shared = texts.sparkSession.sparkContext.broadcast(pieces)
+
+    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for block in text_blocks(frame["text"].str.len().fillna(0).to_numpy(np.int64), BLOCK // 2):
+                part = frame.iloc[block]
+                ids, bounds = pieces_of(shared.value, part["text"].tolist())
+                yield pd.DataFrame({"order": part["order"].to_numpy(), "pieces": np.split(ids, bounds[1:-1])})
+
+    return stored(texts.select("text", "order").mapInPandas(encode, "order long, pieces array<int>"), "text-pieces")
+
+
+def piece_counts(encoded: DataFrame, size: int, texts: int) -> np.ndarray:
+    """How often each of ``size`` pieces occurs in all of ``encoded``, then 0 beginnings and ``texts`` ends."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size, np.int64)
+        for frame in frames:
+            total += np.bincount(np.concatenate([np.empty(0, np.int32), *frame["pieces"]]), minlength=size)
+        met = np.flatnonzero(total)
+        yield pd.DataFrame({"piece": met, "n": total[met]})
+
+    found = (encoded.select("pieces").mapInPandas(count, "piece long, n long").groupBy("piece")
+             .agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros(size + 2)
+    counts[found["piece"].to_numpy(np.int64)] = found["n"]
+    counts[-1] = texts
+    return counts
+
+
 def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int = 3000, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
     """Score every text of ``docs`` by a model learned from ``train``.
 
     Returns one row per row of ``docs``: the id, ``n_tokens`` (words and one end), ``n_known``
     (those that ``train`` has), ``train_tokens``, ``base_score`` (log10 probability by add-one
-    word counts over all of ``train``) and ``score`` (by the attention model, whose weights are
-    fitted on about ``sample`` texts chosen by a hash of the id). Null texts count as empty;
-    other columns are ignored.
+    word counts over all of ``train``) and ``score`` (by the attention model, learned from all
+    of ``train`` too; about ``sample`` texts chosen by a hash of the id give its first weights).
+    Null texts count as empty; other columns are ignored.
     """
     spark = docs.sparkSession
     learned = train.select(train[text_column].alias("text"), F.xxhash64(train[id_column]).alias("order"))
@@ -254,10 +373,14 @@ def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int =
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = total[0] + texts, total[1] + (texts > 0)
     top = frequent_words(counts)
-    drawn = learned.filter(F.pmod("order", F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(texts, 1))))
-    sampled = [pieces_of(pieces, [r["text"]])[0].astype(np.int64) for r in drawn.select("text").toLocalIterator()]
     spaced = (pieces.lengths > 0) & (pieces.data[np.minimum(pieces.starts, len(pieces.data) - 1)] == 32)
-    model = fit_attention(sampled, len(pieces.lengths), np.append(spaced, [False, False]))
+    encoded = encoded_texts(learned, pieces)
+    drawn = encoded.filter(F.pmod("order", F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(texts, 1))))
+    sampled = [np.array(r["pieces"], np.int64) for r in drawn.select("pieces").toLocalIterator()]
+    model = fit_attention(sampled, len(pieces.lengths), np.append(spaced, [False, False]),
+                          counts=piece_counts(encoded, len(pieces.lengths), texts))
+    if texts:
+        model = fit_on_all(model, encoded)
     shared = spark.sparkContext.broadcast((pieces, model, top["word"].to_numpy(), top["n"].to_numpy()))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -65,6 +65,37 @@ def test_attention_gradient_and_windows():
     assert np.allclose(together, alone, rtol=1e-4) and (together < -60 * math.log10(2)).all()
 
 
+def test_attention_learns_from_all_texts(spark, pieces):
+    # Made-up texts; with a sample of none only what is gathered from all of them can tell words apart.
+    texts = ["river stone river stone"] * 300 + ["river", "mountain"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in attention.score_texts(
+        docs, docs.filter("doc_id < 300"), pieces, sample=0).filter("doc_id >= 300").collect()}
+    assert got[300] > got[301] + 1
+
+    size = 20
+    lists = [np.array([1, 2, 3, 4] * 5) for _ in range(200)]
+    encoded = spark.createDataFrame([(x.tolist(),) for x in lists], "pieces array<int>").repartition(3)
+    counts = attention.piece_counts(encoded, size, len(lists))
+    assert counts.tolist() == [0, *[1000] * 4, *[0] * 16, 200]
+    start = attention.fit_attention([], size, np.zeros(size + 2, bool), counts=counts)
+    ids, bounds = np.concatenate(lists), np.arange(0, 4001, 20)
+    before = attention.log_chance(start, ids, bounds).mean()
+    learned = attention.fit_on_all(start, encoded, batch=4, rate=0.02)
+    assert attention.log_chance(learned, ids, bounds).mean() > before / 2
+
+
+def test_training_windows_cover_every_piece_once():
+    draw = np.random.default_rng(4)
+    model = attention.fit_attention([], 50, np.zeros(52, bool))
+    lists = [[draw.integers(0, 50, n) for n in draw.integers(0, 40, 9)] for _ in range(5)]
+    after = np.concatenate([b.ravel() for _, b in attention.all_windows(model, lists, 3)])
+    expected = Counter(int(i) for texts in lists for t in texts for i in t)
+    found = Counter(after.tolist())
+    assert all(0 <= found[i] - n for i, n in expected.items())
+    assert len(after) - sum(map(len, sum(lists, []))) - 2 * 45 + 1 < attention.WINDOW
+
+
 def test_word_count_baseline(spark, pieces):
     texts = ["a b a", "B c", None, "", "d d d x"]
     docs = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, score string")
