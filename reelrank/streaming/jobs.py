@@ -287,9 +287,9 @@ def stream_catalog_corrections(spark: SparkSession, data_dir: str, root: str | N
 class MartRefreshStream:
     """Keep the stored mart current as rating-line files arrive.
 
-    Each batch is a refresh of the mart, which keeps one ledger of the delivered files it
-    has counted, so neither a replayed batch nor an earlier batch refresh counts a file
-    twice. All lines of a delivered file must arrive in one batch.
+    Each batch is a refresh of the mart, which keeps one ledger of the delivered lines it
+    has counted, so neither a replayed batch nor an earlier batch refresh counts a line
+    twice, and the lines of a file may arrive in several batches.
     """
 
     def __init__(self, spark: SparkSession, mart: MovieMart, landed_movies: DataFrame):
@@ -306,11 +306,17 @@ class MartRefreshStream:
 
 
 def stream_mart_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the mart from the tables, then refresh it from the rating-line stream."""
+    """Build the mart from the tables, then refresh it from the rating-line stream.
+
+    A warehouse that has rating totals keeps them: only new deliveries are added.
+    """
     root = warehouse or fresh_work_path(spark, "stream-mart")
     movies = land_movies(spark, data_dir, root)
     mart = MovieMart(spark, root)
-    mart.build(movies, land_ratings(spark, data_dir, root))
+    if mart.state.exists():
+        mart.publish(movies, mart.state.read_part("totals"))
+    else:
+        mart.build(movies, land_ratings(spark, data_dir, root))
     MartRefreshStream(spark, mart, movies).run(
         stream_files(spark, data_dir, schemas.RAW_LINES, "rating_lines*.parquet"))
     return mart.read().drop("id")

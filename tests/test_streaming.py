@@ -109,6 +109,25 @@ def test_mart_stream_equals_batch_refresh_and_ignores_replays(spark, scratch_dir
     assert_same_rows(once, batch.collect())
 
 
+def test_mart_stream_keeps_deliveries_over_restarts_and_split_files(spark, scratch_dir):
+    from reelrank.plans import mart
+    from reelrank.sources.tables import read_rating_lines
+
+    folder, root = data_dir("odd"), os.path.join(scratch_dir, "stream")
+    expected = mart.refresh_mart_incremental(spark, folder, os.path.join(scratch_dir, "batch")).collect()
+    jobs.stream_mart_refresh(spark, folder, root)
+    assert_same_rows(jobs.stream_mart_refresh(spark, folder, root).collect(), expected)
+
+    split = os.path.join(scratch_dir, "split")
+    movies = mart.land_movies(spark, folder, split)
+    stored = mart.MovieMart(spark, split)
+    stored.build(movies, mart.land_ratings(spark, folder, split))
+    lines = read_rating_lines(spark, folder)
+    for part in (lines.where("line_no % 2 = 0"), lines.where("line_no % 2 = 1"), lines):
+        stored.refresh(movies, part)
+    assert_same_rows(stored.read().drop("id").collect(), expected)
+
+
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
 def test_quality_stream_equals_batch_counts(spark, scratch_dir, scale):
     from reelrank.sources import lines as L
