@@ -6,9 +6,9 @@ first-ranked one. Without dropout the result equals SentencePiece's own. Very lo
 such as text without spaces, get an agenda of their own so that their rounds stay cheap.
 
 With dropout a keyed hash decides for each candidate whether it is skipped for good. The
-key is the seed, the word, the candidate's place in it and one of ``VARIANTS`` classes that
-the text's key falls in: the same word is cut differently in different texts, and a rerun
-gives the same pieces.
+key is the seed, the text's key, the word with its position in the text and the candidate's
+place in the word: every occurrence of a word is cut on its own, and a rerun gives the same
+pieces.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from reelrank.llm.words import mix, text_blocks
 
 SPACE = "▁"
-VARIANTS = 4
 #: Words of more characters get a heap of their own.
 LONG_WORD = 200
 #: Bytes of text encoded at a time; the arrays beside them take some 100 times as much.
@@ -37,7 +36,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 class WordStore:
-    """The pieces of words met before, by hash, so that common words are segmented once.
+    """The pieces that words met before have without dropout, by hash, so that common words are
+    segmented once.
 
     It is emptied when it holds over ``LIMIT`` words, which bounds its memory; that changes
     no result.
@@ -46,7 +46,6 @@ class WordStore:
     LIMIT = 400_000
 
     def __init__(self) -> None:
-        self.dropout = 0.0
         self.clear()
 
     def clear(self) -> None:
@@ -54,11 +53,10 @@ class WordStore:
         self.begin = self.size = np.empty(0, np.int64)
         self.ids = np.empty(0, np.int32)
 
-    def missing(self, keys: np.ndarray, dropout: float) -> np.ndarray:
+    def missing(self, keys: np.ndarray) -> np.ndarray:
         """Which of the sorted ``keys`` are not held."""
-        if dropout != self.dropout or len(self.keys) > self.LIMIT:
+        if len(self.keys) > self.LIMIT:
             self.clear()
-            self.dropout = dropout
         at = np.searchsorted(self.keys, keys)
         return np.append(self.keys, 0)[at] != keys if len(self.keys) else np.ones(len(keys), bool)
 
@@ -277,25 +275,31 @@ def encode_bytes(pieces: Pieces, data: np.ndarray, offsets: np.ndarray, dropout:
     starts = np.flatnonzero(begins)
     spans = np.diff(np.append(starts, len(stream)))
 
-    # The hash of every word, from running sums over windows that restart the powers.
-    hashes = _span_hashes(stream, starts, spans)
-    owner = np.searchsorted(firsts, starts, side="right") - 1
-    if dropout > 0:
-        hashes = mix(hashes + keys[full][owner] * _BASE)
-    distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-    known = pieces.known
-    new = known.missing(distinct, dropout)
-    if new.any():
-        chars = stream[spread(starts[sample[new]], spans[sample[new]])]
+    def segmented(chars: np.ndarray, spans: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         points = np.frombuffer(chars.tobytes().decode().encode("utf-32-le"), np.uint32)
         lead = np.cumsum((chars & 0xC0) != 0x80)
-        counts = np.diff(lead[np.cumsum(spans[sample[new]]) - 1], prepend=0)
+        counts = np.diff(lead[np.cumsum(spans) - 1], prepend=0)
         place = spread(np.zeros(len(counts), np.int64), counts).astype(np.uint64)
-        known.add(distinct[new], *_segment(pieces, points, counts,
-                                           np.repeat(distinct[new], counts) + place * _BASE, dropout))
-    held = np.searchsorted(known.keys, distinct)
-    lengths_of = known.size[held][which]
-    out = known.ids[spread(known.begin[held][which], lengths_of)]
+        return _segment(pieces, points, counts, np.repeat(hashes, counts) + place * _BASE, dropout)
+
+    # The hash of every word, from running sums over windows that restart the powers.
+    hashes = _span_hashes(stream, starts, spans)
+    if dropout > 0:
+        first_words = np.searchsorted(starts, firsts)
+        words = np.diff(np.append(first_words, len(starts)))
+        position = spread(np.zeros(len(words), np.int64), words).astype(np.uint64)
+        hashes = mix(hashes + mix(np.repeat(keys[full], words) + position * _BASE) * _BASE)
+        out, lengths_of = segmented(stream, spans, hashes)
+    else:
+        distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
+        known = pieces.known
+        new = known.missing(distinct)
+        if new.any():
+            own = sample[new]
+            known.add(distinct[new], *segmented(stream[spread(starts[own], spans[own])], spans[own], distinct[new]))
+        held = np.searchsorted(known.keys, distinct)
+        lengths_of = known.size[held][which]
+        out = known.ids[spread(known.begin[held][which], lengths_of)]
     total = np.zeros(len(sizes), np.int64)
     total[full] = np.add.reduceat(lengths_of, np.searchsorted(starts, firsts))
     np.cumsum(total, out=bounds[1:])
@@ -349,12 +353,12 @@ def encoder(spark: SparkSession, pieces: Pieces, dropout: float = 0.0, seed: int
     def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
             data, offsets = text_buffers(texts)
-            classes = mix(mix(keys.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
-                              + np.uint64(seed % 2**64)) % np.uint64(VARIANTS) + np.uint64(seed % 2**64))
+            own = mix(keys.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)
+                      + mix(np.array([seed % 2**64], np.uint64)))
             ids, ends = [], [np.zeros(1, np.int64)]
-            for block in text_blocks(np.diff(offsets), BLOCK):
+            for block in text_blocks(np.diff(offsets), BLOCK // 2 if dropout > 0 else BLOCK):
                 found, bounds = encode_bytes(shared.value, data, offsets[block.start:block.stop + 1],
-                                             dropout, classes[block])
+                                             dropout, own[block])
                 ids.append(found)
                 ends.append(bounds[1:] + ends[-1][-1])
             flat = np.concatenate([np.empty(0, np.int32), *ids])

@@ -44,6 +44,17 @@ def test_pieces_equal_the_library_and_decode_losslessly(spark, pieces):
     assert sum(len(r["p"] or []) for r in back) > sum(len(r["p"] or []) for r in plain.collect())
 
 
+def test_dropout_cuts_every_occurrence_on_its_own(spark, pieces):
+    word = "internationalization"
+    rows = spark.createDataFrame([(i, f"{word} {word}") for i in range(200)], "i long, text string")
+    encode = subwords.encoder(spark, pieces, 0.3)
+    got = [r["p"] for r in rows.select(encode(F.col("text"), F.col("i")).alias("p")).collect()]
+    assert len({tuple(p) for p in got}) > 50
+    assert any(p[:len(p) // 2] != p[len(p) // 2:] for p in got)
+    again = rows.repartition(3).orderBy("i").select(encode(F.col("text"), F.col("i")).alias("p")).collect()
+    assert [r["p"] for r in again] == got
+
+
 def test_attention_gradient_and_windows():
     draw = np.random.default_rng(1)
     texts = [draw.integers(0, 20, 60) for _ in range(8)]
