@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import attention, language, minhash, mixing, subwords, top_products, toxicity, urls, vectors
+from reelrank.llm import attention, language, minhash, mixing, packing, subwords, top_products, toxicity, urls, vectors
 from reelrank.sources.tables import read_table
 
 URL_RULES = [
@@ -17,6 +17,8 @@ URL_RULES = [
     urls.Rule("org", "/fr/", urls.ALLOW),
 ]
 DROPOUT = 0.1
+#: Tokens of a training sequence.
+SEQUENCE = 2048
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -91,3 +93,10 @@ def encode_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     return (docs.select("doc_id", "text", encode(F.col("text"), F.col("doc_id")).alias("pieces"))
             .select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                     F.col("text").eqNullSafe(decode(F.col("pieces"))).alias("restored")))
+
+
+def pack_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token pieces and their places in sequences of 2048 tokens."""
+    ranks = packing.load_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.cut_documents(read_table(spark, sf_dir, "documents"), ranks, SEQUENCE)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
