@@ -11,9 +11,12 @@ for the operator to expire.
 
 from __future__ import annotations
 
+import json
 import posixpath
 import time
 import uuid
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,8 +73,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-class VersionedTable:
-    """A Parquet table whose current version is switched atomically after each write."""
+class _Published:
+    """A folder whose newest pointer file says what is current."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -92,22 +95,30 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._latest() > 0
 
+    def current(self) -> str:
+        """What the newest pointer says; empty if nothing was published."""
+        latest = self._latest()
+        return read_text_file(self.spark, self._pointer(latest)).strip() if latest else ""
+
+    def _switch(self, content: str) -> None:
+        write_text_file(self.spark, self._pointer(self._latest() + 1), content)
+
+
+class VersionedTable(_Published):
+    """A Parquet table whose current version is switched atomically after each write."""
+
     def current_path(self) -> str:
-        name = read_text_file(self.spark, self._pointer(self._latest())).strip()
-        return posixpath.join(self.root, name)
+        return posixpath.join(self.root, self.current())
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current_path())
 
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None) -> str:
+    def publish(self, df: DataFrame) -> str:
         """Write ``df`` as a new version and make it current; returns the version folder."""
         name = _version_name()
         path = posixpath.join(self.root, name)
-        writer = df.write.mode("error")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        write_text_file(self.spark, self._pointer(self._latest() + 1), name)
+        df.write.mode("error").parquet(path)
+        self._switch(name)
         return path
 
     def publish_parts(self, parts: dict[str, DataFrame]) -> str:
@@ -115,12 +126,61 @@ class VersionedTable:
         name = _version_name()
         for part, df in parts.items():
             df.write.mode("error").parquet(posixpath.join(self.root, name, part))
-        write_text_file(self.spark, self._pointer(self._latest() + 1), name)
+        self._switch(name)
         return posixpath.join(self.root, name)
 
     def read_part(self, part: str) -> DataFrame:
         return self.spark.read.parquet(posixpath.join(self.current_path(), part))
 
 
+class PartitionedTable(_Published):
+    """A Parquet table stored by the values of one text column, rewritten value by value.
+
+    A write stores only the partitions it changes, under ``root/version=<stamp>``. The pointer
+    lists the current folder of every partition, so one switch replaces some partitions and
+    keeps the others where they are. Meant for up to some thousand values.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, column: str, schema: str):
+        super().__init__(spark, root)
+        self.column = column
+        self.schema = schema
+
+    def _state(self) -> dict:
+        return json.loads(self.current() or '{"partitions": {}, "source": ""}')
+
+    def partitions(self) -> dict[str, str]:
+        """The version that holds each partition folder."""
+        return self._state()["partitions"]
+
+    def source(self) -> str:
+        """What the last write said it was made from."""
+        return self._state()["source"]
+
+    def read(self) -> DataFrame:
+        paths = [posixpath.join(self.root, f"version={version}", folder) for folder, version in self.partitions().items()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(f"{self.schema}, version string").option("basePath", self.root)
+                .parquet(*paths).drop("version"))
+
+    def publish(self, df: DataFrame, values: Collection[str] | None = None, source: str = "") -> None:
+        """Make ``df`` the table, or only the part of it that has ``values`` in the column.
+
+        A value without rows in ``df`` vanishes; partitions of other values stay as they are.
+        """
+        name = _version_name()
+        path = posixpath.join(self.root, f"version={name}")
+        df.write.mode("error").partitionBy(self.column).parquet(path)
+        fs, folder = _fs(self.spark, path)
+        written = [s.getPath().getName() for s in fs.listStatus(folder)]
+        kept = {} if values is None else {f: v for f, v in self.partitions().items() if self._value(f) not in values}
+        kept |= {f: name for f in written if f.startswith(f"{self.column}=")}
+        self._switch(json.dumps({"partitions": kept, "source": source}))
+
+    def _value(self, folder: str) -> str:
+        return unquote(folder.removeprefix(f"{self.column}="))
+
+
 def _version_name() -> str:
     return f"v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"

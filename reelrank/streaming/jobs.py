@@ -287,8 +287,8 @@ def stream_catalog_corrections(spark: SparkSession, data_dir: str, root: str | N
 class MartRefreshStream:
     """Keep the stored mart current as rating-line files arrive.
 
-    Each batch is a refresh of the mart, which keeps one ledger of the delivered lines it
-    has counted, so neither a replayed batch nor an earlier batch refresh counts a line
+    Each batch is a refresh of the mart, which rewrites the genres of the movies it rates and keeps
+    one ledger of the delivered lines it has counted, so neither a replayed batch nor an earlier batch refresh counts a line
     twice, and the lines of a file may arrive in several batches.
     """
 
@@ -311,13 +311,12 @@ def stream_mart_refresh(spark: SparkSession, data_dir: str, warehouse: str | Non
     A warehouse that has rating totals keeps them: only new deliveries are added.
     """
     root = warehouse or fresh_work_path(spark, "stream-mart")
-    movies = land_movies(spark, data_dir, root)
     mart = MovieMart(spark, root)
-    if mart.state.exists():
-        mart.publish(movies, mart.state.read_part("totals"))
-    else:
-        mart.build(movies, land_ratings(spark, data_dir, root))
-    MartRefreshStream(spark, mart, movies).run(
+    if not mart.state.exists():
+        mart.build(land_movies(spark, data_dir, root), land_ratings(spark, data_dir, root))
+    elif not mart.is_current():
+        mart.publish(mart.catalogue.read())
+    MartRefreshStream(spark, mart, mart.catalogue.read()).run(
         stream_files(spark, data_dir, schemas.RAW_LINES, "rating_lines*.parquet"))
     return mart.read().drop("id")
 
