@@ -16,9 +16,8 @@ __version__ = "0.1.0"
 
 
 def _ship_by_value() -> None:
-    """Pickle this package's functions by value, so the few Python helpers that run in
-    Spark's Python workers (vectorised UDFs, ``mapInPandas``) work even where the
-    package is not installed on the executors."""
+    """Pickle this package's functions by value, so that a change made in a session reaches
+    Spark's Python workers. Models that are broadcast still need the package installed there."""
     import sys
 
     try:

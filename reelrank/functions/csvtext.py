@@ -49,24 +49,6 @@ def has_fields(line, n: int) -> Column:
     return _col(line).rlike(fields_pattern(n))
 
 
-def raw_field(line, n: int, i: int) -> Column:
-    """The i-th (1-based) of ``n`` fields as written, quotes included."""
-    return F.regexp_extract(_col(line), fields_pattern(n), i)
-
-
-def unquote(field) -> Column:
-    """Drop the wrapping quotes of a quoted field and undouble its quotes."""
-    f = _col(field)
-    inner = F.substring(f, F.lit(2), F.length(f) - 2)
-    return F.when(f.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(f)
-
-
-def field_value(line, n: int, i: int) -> Column:
-    """The i-th of ``n`` fields, unquoted; an empty field (quoted or not) is NULL."""
-    value = unquote(raw_field(line, n, i))
-    return F.when(value != "", value)
-
-
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 

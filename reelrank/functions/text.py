@@ -69,11 +69,6 @@ def distinct_genres(c) -> Column:
     return F.array_distinct(clean_genres(c))
 
 
-def fold_case(c) -> Column:
-    """Lower-case with Unicode rules, for case-insensitive keys."""
-    return F.lower(_col(c))
-
-
 def ignore_case_pattern(pattern: str) -> str:
     """A Java regex that matches ``pattern`` ignoring case, accented letters included."""
     return "(?iu)" + pattern

@@ -39,6 +39,6 @@ def export_top_movies_csv(spark: SparkSession, data_dir: str, n: int = 3, out_pa
     ranked = top_movies(spark, data_dir, n, **filters)
     text_cols = ["genre", "title", "year", "rating"]
     lines = files.csv_lines(ranked, text_cols, [F.col("genre").asc(), F.col("rank").asc()])
-    path = out_path or fresh_work_path(spark, "top-movies-csv")
+    path = out_path or fresh_work_path(spark, "top-movies-csv") + ".csv"
     files.write_single_text(lines, path, "\r\n")
     return lines.select(F.col("line_no").cast("int").alias("line_no"), "line")

@@ -8,12 +8,14 @@ parallel scan and write per file split; nothing passes through the driver.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.functions.csvtext import quote_field
+from reelrank.functions.csvtext import CSV_FIELD_OPTIONS, quote_field
+from reelrank.sources.storage import move_only_file, path_exists
 
 # Reader and writer options that keep CSV values intact: double quotes, a doubled
 # quote inside quotes, no trimming, NULL as an empty field.
@@ -110,9 +112,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
              options: dict | None = None) -> DataFrame:
     """Read a delimited file in a chosen dialect with a declared schema (bound by position).
 
-    CR LF, LF and CR line ends are all recognised by default; ``line_sep`` forces a
-    single-character separator. Empty fields read as NULL.
+    CR LF, LF and CR line ends are all recognised by default; ``line_sep`` sets another record
+    separator of any length. Spark's CSV source takes only a single character there, so longer
+    separators are read as UTF-8 text and parsed record by record; records equal to the first
+    one are then headers, and no field may hold the separator. Empty fields read as NULL.
     """
+    if line_sep and len(line_sep) > 1 and line_sep != "\r\n":
+        return _read_separated_records(spark, path, schema, sep, encoding, line_sep, header, options)
     opts = {**CSV_READ_OPTIONS, "header": str(header).lower(), "sep": sep, "encoding": encoding,
             **(options or {})}
     if line_sep is not None and len(line_sep) == 1:
@@ -120,6 +126,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: st
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def _read_separated_records(spark: SparkSession, path: str, schema: T.StructType | str, sep: str, encoding: str,
+                            line_sep: str, header: bool, options: dict | None) -> DataFrame:
+    if encoding.upper().replace("-", "") != "UTF8":
+        raise ValueError(f"records parted by {line_sep!r} can only be read as UTF-8, not {encoding}")
+    records = spark.read.option("lineSep", line_sep).text(path).where("trim(BOTH '\r\n ' FROM value) <> ''")
+    first = records.first() if header else None
+    if first is not None:
+        records = records.where(F.col("value") != first["value"])
+    ddl = schema if isinstance(schema, str) else schema.toDDL()
+    parsed = F.from_csv("value", ddl, {**CSV_FIELD_OPTIONS, "sep": sep, **(options or {})})
+    return records.select(parsed.alias("row")).select("row.*")
+
+
 def _required_columns(spark: SparkSession, path: str) -> set[str]:
     """Columns that a Parquet file, or the first file of a folder, stores as never NULL.
 
@@ -177,6 +196,15 @@ def csv_lines(df: DataFrame, columns: list[str], order: list, header: list[str]
 
 
 def write_single_text(lines: DataFrame, path: str, line_sep: str = "\r\n") -> None:
-    """Write (line_no, line) rows as one UTF-8 text file in line_no order."""
+    """Write (line_no, line) rows as the UTF-8 text file ``path`` in line_no order.
+
+    One task writes the lines into a folder beside ``path``; its file is then moved to the
+    name. An existing ``path`` is an error.
+    """
+    spark = lines.sparkSession
+    if path_exists(spark, path):
+        raise FileExistsError(path)
+    folder = f"{path}.parts-{uuid.uuid4().hex}"
     (lines.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("errorifexists").option("lineSep", line_sep).text(path))
+     .write.mode("error").option("lineSep", line_sep).text(folder))
+    move_only_file(spark, folder, path)

@@ -61,6 +61,15 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
         raise OSError(f"{path} could not be created; another writer may have published")
 
 
+def move_only_file(spark: SparkSession, folder: str, path: str) -> None:
+    """Move the data file that a write left alone in the new ``folder`` to ``path``, and drop the folder."""
+    fs, source = _fs(spark, folder)
+    (part,) = [s.getPath() for s in fs.listStatus(source) if not s.getPath().getName().startswith(("_", "."))]
+    if not fs.rename(part, _fs(spark, path)[1]):
+        raise OSError(f"{path} could not be created")
+    fs.delete(source, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as an intermediate table in the shared folder and read it back.
 

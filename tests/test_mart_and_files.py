@@ -94,11 +94,12 @@ def test_parquet_to_csv_round_trip(spark, scale, scratch_dir):
 
 def test_export_top_movies_csv_is_one_parsable_file(spark, scratch_dir):
     folder = data_dir("odd")
-    path = os.path.join(scratch_dir, "top")
+    path = os.path.join(scratch_dir, "top.csv")
     lines = files.export_top_movies_csv(spark, folder, 3, path).collect()
-    parts = glob.glob(os.path.join(path, "part-*"))
-    assert len(parts) == 1
-    with open(parts[0], newline="", encoding="utf-8") as fh:
+    assert os.path.isfile(path) and not glob.glob(path + ".parts-*")
+    with pytest.raises(FileExistsError):
+        files.export_top_movies_csv(spark, folder, 3, path)
+    with open(path, newline="", encoding="utf-8") as fh:
         rows = list(csv.reader(fh))
     assert rows[0] == ["genre", "title", "year", "rating"]
     ranked = ranking.top_movies(spark, folder, 3).orderBy("genre", "rank").collect()
@@ -116,7 +117,7 @@ def test_export_top_movies_csv_is_one_parsable_file(spark, scratch_dir):
     expected = ["genre,title,year,rating"] + [
         ",".join(field(v) for v in (r["genre"], r["title"], r["year"], repr(r["rating"]))) for r in ranked]
     assert [line for _, line in sorted((x["line_no"], x["line"]) for x in lines)] == expected
-    with open(parts[0], "rb") as fh:
+    with open(path, "rb") as fh:
         data = fh.read()
     assert data.decode("utf-8") == "".join(line + "\r\n" for line in expected)
 
