@@ -98,8 +98,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
-            .load(path).select("path", "content"))
+    return (spark.read.format("binaryFile").load(path).select("path", "content"))
 
 
 def record_id(key: Column, digest: Column) -> Column:
@@ -133,7 +132,7 @@ def write_warc(records: DataFrame, path: str, revisit_bytes: int = 1000) -> None
     again = F.coalesce(F.col("original") != F.col("key"), F.lit(False)) & (F.col("size") >= revisit_bytes)
     http = F.length("http_header") > 0
     kind = F.when(again, "revisit").when(http, "response").otherwise("resource")
-    stamp = F.date_format(F.to_timestamp(F.rpad("date", 14, "0"), "yyyyMMddHHmmss"), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    stamp = F.date_format(F.try_to_timestamp(F.rpad("date", 14, "0"), F.lit("yyyyMMddHHmmss")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     block = F.concat(F.coalesce("http_header", F.lit(b"")), F.when(again, F.lit(b"")).otherwise(F.col("payload")))
     end = F.lit("\r\n")
     header = F.concat(

@@ -3,8 +3,9 @@
 Position i attends to itself and up to ``WINDOW - 1`` earlier ones; a learned bias depends
 on the distance. The output is a distribution over ``GROUPS * MEMBERS`` classes of pieces, first
 over the groups and then over the members of the piece's group. The most frequent pieces are
-classes of their own, the others share classes in which each has a fixed share. Long texts are scored in overlapping windows: the first positions of a window only
-give context, so every piece is scored exactly once.
+classes of their own, the others share classes in which each has a fixed share. Long texts are
+scored in overlapping windows: the first positions of a window only give context, so every
+piece is scored exactly once.
 
 The piece frequencies come from the whole training part, and so do the weights: a start is
 fitted on a few texts, then every task goes on from it over its own share of all texts, and
@@ -25,10 +26,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.subwords import BLOCK, Pieces, encode_bytes, spread, text_buffers
+from reelrank.llm.tables import drawn
 from reelrank.llm.words import text_blocks, word_hashes
 from reelrank.sources.storage import stored
 
@@ -106,15 +108,23 @@ def _distance() -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(gap, 0), gap < 0
 
 
-def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, targets: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean loss over a batch of full windows, and its gradient by parameter."""
+def _gradients(w: dict[str, np.ndarray], ids: np.ndarray,
+               targets: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
+    """Mean loss over a batch of full windows, its gradient by parameter, and the pieces met.
+
+    The gradient of ``embed`` has one row for each piece met; all other pieces' rows are 0.
+    """
     gap, later = _distance()
     scale = np.float32(WIDTH**-0.5)
-    e = w["embed"][ids]
-    q, k, v = e @ w["query"], e @ w["key"], e @ w["value"]
-    a = _softmax(np.where(later, _HIDDEN, q @ k.transpose(0, 2, 1) * scale + w["near"][gap]))
-    h = a @ v + e
-    flat = h.reshape(-1, WIDTH)
+    flat_ids = ids.ravel()
+    e = w["embed"][flat_ids]
+    mixed = e @ np.concatenate((w["query"] * scale, w["key"], w["value"]), axis=1)
+    q, k, v = (mixed[:, i:i + WIDTH].reshape(*ids.shape, WIDTH) for i in (0, WIDTH, 2 * WIDTH))
+    a = q @ k.transpose(0, 2, 1)
+    a += np.where(later, _HIDDEN, w["near"][gap])
+    a = _softmax(a)
+    flat = (a @ v).reshape(-1, WIDTH)
+    flat += e
     group, member = np.divmod(targets.ravel(), MEMBERS)
     row = np.arange(len(flat))
     dz = _softmax(flat @ w["group"] + w["group_bias"])
@@ -125,46 +135,52 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray, targets: np.ndarray) -
     members, member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
     order = np.argsort(group.astype(np.int8), kind="stable")
     cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    sorted_flat, sorted_member, inner_dh = flat[order], member[order], np.empty_like(flat)
     for g in np.flatnonzero(np.diff(cuts)):
-        own = order[cuts[g]:cuts[g + 1]]
-        inner = flat[own]
-        dm = _softmax(inner @ w["member"][g] + w["member_bias"][g])
-        at = np.arange(len(own)), member[own]
-        chance[own] *= dm[at]
+        own = slice(cuts[g], cuts[g + 1])
+        dm = _softmax(sorted_flat[own] @ w["member"][g] + w["member_bias"][g])
+        at = row[:len(dm)], sorted_member[own]
+        chance[order[own]] *= dm[at]
         dm[at] -= 1
         dm /= len(flat)
-        members[g], member_bias[g] = inner.T @ dm, dm.sum(axis=0)
-        dh[own] += dm @ w["member"][g].T
+        members[g], member_bias[g] = sorted_flat[own].T @ dm, dm.sum(axis=0)
+        np.matmul(dm, w["member"][g].T, out=inner_dh[own])
+    dh[order] += inner_dh
     loss = float(-np.log(chance + 1e-12).mean())
-    dh = dh.reshape(h.shape)
-    da = dh @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(axis=-1, keepdims=True))
-    dq, dk, dv = ds @ k * scale, ds.transpose(0, 2, 1) @ q * scale, a.transpose(0, 2, 1) @ dh
-    side = [(x.reshape(-1, WIDTH)) for x in (e, dq, dk, dv)]
-    de = dh + dq @ w["query"].T + dk @ w["key"].T + dv @ w["value"].T
-    embed = np.zeros_like(w["embed"])
-    order = np.argsort(ids, axis=None, kind="stable")
-    met, first = np.unique(ids.ravel()[order], return_index=True)
-    embed[met] = np.add.reduceat(de.reshape(-1, WIDTH)[order], first, axis=0)
-    return loss, {"embed": embed, "query": side[0].T @ side[1], "key": side[0].T @ side[2],
-                  "value": side[0].T @ side[3], "group": flat.T @ dz, "group_bias": dz.sum(axis=0),
-                  "member": members, "member_bias": member_bias,
-                  "near": np.bincount(gap[~later], ds.sum(axis=0)[~later], WINDOW).astype(np.float32)}
+    dh3 = dh.reshape(*ids.shape, WIDTH)
+    ds = dh3 @ v.transpose(0, 2, 1)
+    ds -= np.einsum("bij,bij->bi", ds, a)[:, :, None]
+    ds *= a
+    sides = np.concatenate((ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh3), axis=2).reshape(-1, 3 * WIDTH)
+    sides[:, :WIDTH] *= scale
+    inner = e.T @ sides
+    dh += sides @ np.concatenate((w["query"], w["key"], w["value"]), axis=1).T
+    order = np.argsort(flat_ids.astype(np.uint16) if len(w["embed"]) <= 1 << 16 else flat_ids, kind="stable")
+    ranked = flat_ids[order]
+    first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    return loss, {"embed": np.add.reduceat(dh[order], first, axis=0), "query": inner[:, :WIDTH],
+                  "key": inner[:, WIDTH:2 * WIDTH], "value": inner[:, 2 * WIDTH:], "group": flat.T @ dz,
+                  "group_bias": dz.sum(axis=0), "member": members, "member_bias": member_bias,
+                  "near": np.bincount(gap[~later], ds.sum(axis=0)[~later], WINDOW).astype(np.float32)}, ranked[first]
 
 
 def _descend(w: dict[str, np.ndarray],
              batches: Iterable[tuple[np.ndarray, np.ndarray, float]]) -> dict[str, np.ndarray]:
-    """The parameters after one Adam step for each batch of windows, their targets and a learning rate."""
-    w = dict(w)
+    """The parameters after one Adam step for each batch of windows, their targets and a learning rate.
+
+    A step moves the embeddings of the pieces it met and no others.
+    """
+    w = {k: v.copy() for k, v in w.items()}
     first = {k: np.zeros_like(v) for k, v in w.items()}
     second = {k: np.zeros_like(v) for k, v in w.items()}
     for step, (ids, targets, pace) in enumerate(batches, 1):
-        _, gradient = _gradients(w, ids, targets)
+        _, gradient, met = _gradients(w, ids, targets)
         for name, g in gradient.items():
-            first[name] = 0.9 * first[name] + 0.1 * g
-            second[name] = 0.99 * second[name] + 0.01 * g * g
-            w[name] = (w[name] - np.float32(pace) * (first[name] / (1 - 0.9**step))
-                       / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+            rows = met if name == "embed" else slice(None)
+            m = 0.9 * first[name][rows] + np.float32(0.1) * g
+            s = 0.99 * second[name][rows] + np.float32(0.01) * g * g
+            first[name][rows], second[name][rows] = m, s
+            w[name][rows] -= np.float32(pace / (1 - 0.9**step)) * m / (np.sqrt(s / np.float32(1 - 0.99**step)) + np.float32(1e-6))
     return w
 
 
@@ -252,7 +268,8 @@ def fit_on_all(model: AttentionModel, encoded: DataFrame, batch: int = 1024, rat
     def add(a: tuple, b: tuple) -> tuple:
         return {k: v + b[0][k] for k, v in a[0].items()}, a[1] + b[1], a[2] + b[2]
 
-    moved, met, windows = (encoded.select("pieces").mapInPandas(train, "moved binary").rdd
+    # Stored, so that the tasks which train and those which add up don't hold their memory at once.
+    moved, met, windows = (stored(encoded.select("pieces").mapInPandas(train, "moved binary"), "moved-weights").rdd
                            .map(lambda row: pickle.loads(row[0])).treeReduce(add, 3))
     return replace(model, weights={
         k: v + moved[k] / (np.maximum(met, 1)[:, None] if k == "embed" else windows) for k, v in model.weights.items()})
@@ -318,7 +335,7 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> pd.DataFram
 
 
 def encoded_texts(texts: DataFrame, pieces: Pieces) -> DataFrame:
-    """The stored piece ids (``pieces``) of every ``text``, beside its ``order``."""
+    """The stored ``texts`` (id, text, learned, order) with their piece ids in ``pieces``."""
     shared = texts.sparkSession.sparkContext.broadcast(pieces)
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -326,9 +343,9 @@ def encoded_texts(texts: DataFrame, pieces: Pieces) -> DataFrame:
             for block in text_blocks(frame["text"].str.len().fillna(0).to_numpy(np.int64), BLOCK // 2):
                 part = frame.iloc[block]
                 ids, bounds = pieces_of(shared.value, part["text"].tolist())
-                yield pd.DataFrame({"order": part["order"].to_numpy(), "pieces": np.split(ids, bounds[1:-1])})
+                yield part.assign(pieces=np.split(ids, bounds[1:-1]))
 
-    return stored(texts.select("text", "order").mapInPandas(encode, "order long, pieces array<int>"), "text-pieces")
+    return stored(texts.mapInPandas(encode, f"{texts.schema.simpleString()[7:-1]}, pieces array<int>"), "text-pieces")
 
 
 def piece_counts(encoded: DataFrame, size: int, texts: int) -> np.ndarray:
@@ -348,18 +365,21 @@ def piece_counts(encoded: DataFrame, size: int, texts: int) -> np.ndarray:
     return counts
 
 
-def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int = 3000, id_column: str = "doc_id",
+def score_texts(docs: DataFrame, learned: Column, pieces: Pieces, sample: int = 3000, id_column: str = "doc_id",
                 text_column: str = "text") -> DataFrame:
-    """Score every text of ``docs`` by a model learned from ``train``.
+    """Score every text of ``docs`` by a model learned from those rows for which ``learned`` is true.
 
     Returns one row per row of ``docs``: the id, ``n_tokens`` (words and one end), ``n_known``
-    (those that ``train`` has), ``train_tokens``, ``base_score`` (log10 probability by add-one
-    word counts over all of ``train``) and ``score`` (by the attention model, learned from all
-    of ``train`` too; about ``sample`` texts chosen by a hash of the id give its first weights).
-    Null texts count as empty; other columns are ignored.
+    (those that the learned texts have), ``train_tokens``, ``base_score`` (log10 probability by
+    add-one word counts over all learned texts) and ``score`` (by the attention model, learned
+    from all of them too; about ``sample`` texts chosen by a hash of the id give its first
+    weights). Null texts count as empty; other columns are ignored.
     """
     spark = docs.sparkSession
-    learned = train.select(train[text_column].alias("text"), F.xxhash64(train[id_column]).alias("order"))
+    encoded = encoded_texts(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"),
+                                        F.coalesce(learned, F.lit(False)).alias("learned"),
+                                        F.xxhash64(docs[id_column]).alias("order")), pieces)
+    train = encoded.filter("learned")
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -367,29 +387,29 @@ def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int =
             found, n = np.unique(words, return_counts=True)
             yield pd.DataFrame({"word": found.view(np.int64), "n": n})
 
-    counts = stored(learned.select("text").mapInPandas(count, "word long, n long")
+    counts = stored(train.select("text").mapInPandas(count, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    texts = learned.count()
+    texts = train.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, distinct = total[0] + texts, total[1] + (texts > 0)
     top = frequent_words(counts)
     spaced = (pieces.lengths > 0) & (pieces.data[np.minimum(pieces.starts, len(pieces.data) - 1)] == 32)
-    encoded = encoded_texts(learned, pieces)
-    drawn = encoded.filter(F.pmod("order", F.lit(1 << 20)) < int((1 << 20) * min(1.0, sample / max(texts, 1))))
-    sampled = [np.array(r["pieces"], np.int64) for r in drawn.select("pieces").toLocalIterator()]
+    start = train.filter(drawn(F.col("order"), sample / max(texts, 1)))
+    sampled = [np.array(r["pieces"], np.int64) for r in start.select("pieces").toLocalIterator()]
     model = fit_attention(sampled, len(pieces.lengths), np.append(spaced, [False, False]),
-                          counts=piece_counts(encoded, len(pieces.lengths), texts))
+                          counts=piece_counts(train, len(pieces.lengths), texts))
     if texts:
-        model = fit_on_all(model, encoded)
-    shared = spark.sparkContext.broadcast((pieces, model, top["word"].to_numpy(), top["n"].to_numpy()))
+        model = fit_on_all(model, train)
+    shared = spark.sparkContext.broadcast((model, top["word"].to_numpy(), top["n"].to_numpy()))
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, model, words, n = shared.value
+        model, words, n = shared.value
         row = TaskContext.get().partitionId() << 33
         for frame in frames:
             for block in text_blocks(frame["text"].str.len().fillna(0).to_numpy(np.int64), _BLOCK):
                 part = frame.iloc[block]
                 own = part["text"].tolist()
+                ends = np.concatenate(([0], np.cumsum(part["pieces"].str.len().to_numpy(np.int64))))
                 (hashes,), bounds = word_hashes(own)
                 hashes = hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(words, hashes), max(len(words) - 1, 0))
@@ -400,11 +420,11 @@ def score_texts(docs: DataFrame, train: DataFrame, pieces: Pieces, sample: int =
                 yield pd.DataFrame({
                     "row": row + np.arange(len(part)), "id": part["id"].to_numpy(), "n_tokens": np.diff(bounds) + 1,
                     "known": np.bincount(owner[hit], minlength=len(part)) + (texts > 0), "gain": gain,
-                    "score": log_chance(model, *pieces_of(pieces, own)), "rest": rest})
+                    "score": log_chance(model, np.concatenate([np.empty(0, np.int32), *part["pieces"]]), ends), "rest": rest})
                 row += len(part)
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    scored = stored(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).mapInPandas(
+    scored = stored(encoded.select("id", "text", "pieces").mapInPandas(
         score, f"row long, id {id_type}, n_tokens long, known long, gain double, score double, rest array<long>"),
         "text-scores")
     rare = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word").groupBy("row")

@@ -9,7 +9,6 @@ with the logarithm of the text's length.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ BUCKETS = 1 << 16
 #: Log-likelihood that a further language must gain per logarithm of the number of grams.
 PENALTY = 4.0
 _BLOCK = 1 << 21
-_LETTER = re.compile(r"[^\W\d_]")
 _KEPT = np.arange(256, dtype=np.uint8)
 _KEPT[list(NOT_LETTERS)] = 0
 
@@ -75,7 +73,7 @@ def fit_languages(docs: DataFrame, text_column: str = "text", language_column: s
         return LanguageModel([], np.ones((BUCKETS, 0), np.float32))
     share = F.create_map(*[F.lit(x) for lang in languages
                            for x in (lang, min(1.0, sample_per_language / counts[lang]))])
-    sample = rows.filter((F.pmod("order", F.lit(1 << 20)) / float(1 << 20)) < share[F.col("lang")])
+    sample = rows.filter(F.col("order") / 2.0**64 + 0.5 < share[F.col("lang")])
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, np.ndarray] = {}
@@ -142,7 +140,7 @@ def infer(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
         lengths = np.diff(spans, axis=1)[:, 0]
         mixed = (slopes - lengths[:, None] > PENALTY * np.log(lengths + 1)[:, None]).any(axis=1)
     for i, text in enumerate(texts):
-        if not model.languages or not text or not _LETTER.search(text):
+        if not model.languages or not text or not any(map(str.isalpha, text)):
             out.append((UNKNOWN, 0.0, [], []))
             continue
         chosen, shares = [int(best[i])], np.ones(1)

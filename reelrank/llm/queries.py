@@ -81,7 +81,7 @@ def score_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
     """Each document's likelihood by word counts and by attention; one fold is held out from learning."""
     docs = read_table(spark, sf_dir, "documents")
     held_out = fold("doc_id", 7) == 2
-    scores = attention.score_texts(docs, docs.filter(~held_out), subwords.load_pieces(piece_model(tokenizer_dir)))
+    scores = attention.score_texts(docs, ~held_out, subwords.load_pieces(piece_model(tokenizer_dir)))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 

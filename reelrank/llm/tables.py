@@ -1,10 +1,12 @@
-"""Whole groups out of sorted batches."""
+"""Whole groups out of sorted batches, and samples by hash."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
@@ -24,3 +26,8 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFr
         held.append(frame.iloc[last:].reset_index(drop=True))
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def drawn(order: Column, share: float) -> Column:
+    """Whether a row is among about ``share`` of all rows, by its 64-bit hash; any share above 1e-18 draws some."""
+    return order < F.lit(int(share * 2**64) - 2**63) if share < 1 else F.lit(True)

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.tables import drawn
 from reelrank.llm.words import NOT_LETTERS, text_blocks, word_hashes
 
 #: Whole words, and beginnings of so many bytes.
@@ -92,7 +93,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text")).filter("text is not null")
 
     def sample(df: DataFrame, size: int, total: int) -> DataFrame:
-        return df.filter(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < int((1 << 20) * min(1.0, size / max(total, 1))))
+        return df.filter(drawn(F.xxhash64("id"), size / max(total, 1)))
 
     # About toxic_sample ids at any size of the input: sent to the texts, which then stay where they are.
     examples = F.broadcast(sample(marks.filter("toxic = 1"), toxic_sample, share["toxic"]).select("id").distinct())

@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.tables import drawn
 from reelrank.sources.storage import stored
 
 ALLOW, BLOCK = "allow", "block"
@@ -121,8 +122,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], id_column: str = "page_id",
     features = lexical_features()
     answer = answer.withColumns(features)
     assembler = VectorAssembler(inputCols=[*features, "suffix_blocked"], outputCol="features")
-    sample = answer.filter(F.col("given").isNotNull()
-                           & (F.pmod(F.xxhash64("url"), F.lit(1 << 20)) < int((1 << 20) * training_urls / decided)))
+    sample = answer.filter(F.col("given").isNotNull() & drawn(F.xxhash64("url"), training_urls / decided))
     training = stored(sample.select((F.col("given") == BLOCK).cast("double").alias("label"), *features,
                                     "suffix_blocked"), "url-training")
     model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(assembler.transform(training))

@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelrank.llm import language, minhash, mixing, toxicity
+from reelrank.llm.tables import drawn
 from reelrank.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -132,3 +133,22 @@ def test_mix_takes_each_source_to_its_target(spark):
         assert abs(sum(r["taken"] for r in own) - target) <= 40
     assert sorted(got) == sorted(mixing.mix_sources(docs.repartition(7)).collect())
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_samples_are_drawn_at_any_size(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("order"))
+    assert rows.filter(drawn(F.col("order"), 1.0)).count() == 200_000
+    assert abs(rows.filter(drawn(F.col("order"), 0.1)).count() - 20_000) < 600
+    # At 50 billion rows a sample of 12,000 still has a bound above the smallest hash.
+    smallest = spark.range(1).select(F.lit(-2**63 + 10**12).alias("order"))
+    assert smallest.filter(drawn(F.col("order"), 12_000 / 50e9)).count() == 1
+
+
+def test_signs_that_are_no_letters_have_no_language(spark):
+    # Made-up texts: two "languages" of their own words.
+    texts = [("wolo mabu ", "x"), ("kirr strek ", "y")] * 40
+    docs = spark.createDataFrame([(i, t * 20, lang) for i, (t, lang) in enumerate(texts)], "doc_id long, text string, lang string")
+    model = language.fit_languages(docs)
+    got = spark.createDataFrame([("½ ② ² Ⅳ 12",), (None,), ("",), ("wolo",)], "text string").select(
+        language.language_of(F.col("text"), model)["lang"].alias("lang")).collect()
+    assert [r["lang"] for r in got] == ["und", "und", "und", "x"]

@@ -61,7 +61,10 @@ def test_attention_gradient_and_windows():
     model = attention.fit_attention(texts, 20, np.zeros(22, bool), steps=3, batch=4)
     ids, targets = draw.integers(0, 20, (2, attention.WINDOW)), draw.integers(1, 20, (2, attention.WINDOW))
     w = {k: v.astype(np.float64) for k, v in model.weights.items()}
-    _, gradient = attention._gradients(w, ids, targets)
+    _, gradient, met = attention._gradients(w, ids, targets)
+    whole = np.zeros_like(w["embed"])
+    whole[met] = gradient["embed"]
+    gradient["embed"] = whole
     for name in ("query", "key", "value", "near", "group", "member", "embed"):
         at = np.unravel_index(np.abs(gradient[name]).argmax(), gradient[name].shape)
         moved = []
@@ -81,7 +84,7 @@ def test_attention_learns_from_all_texts(spark, pieces):
     texts = ["river stone river stone"] * 300 + ["river", "mountain"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r["doc_id"]: r["score"] for r in attention.score_texts(
-        docs, docs.filter("doc_id < 300"), pieces, sample=0).filter("doc_id >= 300").collect()}
+        docs, F.col("doc_id") < 300, pieces, sample=0).filter("doc_id >= 300").collect()}
     assert got[300] > got[301] + 1
 
     size = 20
@@ -110,7 +113,7 @@ def test_training_windows_cover_every_piece_once():
 def test_word_count_baseline(spark, pieces):
     texts = ["a b a", "B c", None, "", "d d d x"]
     docs = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, score string")
-    got = {r["doc_id"]: r for r in attention.score_texts(docs, docs.filter("doc_id < 4"), pieces).collect()}
+    got = {r["doc_id"]: r for r in attention.score_texts(docs, F.col("doc_id") < 4, pieces).collect()}
     tokens = [[*(t or "").lower().split(), None] for t in texts]
     counts = Counter(w for t in tokens[:4] for w in t)
     total, distinct = sum(counts.values()), len(counts)
