@@ -18,7 +18,7 @@ from reelrank.sources.tables import read_table
 
 #: A text belongs to a language that makes up at least half of it.
 LEAST_SHARE = 0.5
-_KEY, _COPY = "_document_key", "_document_copy"
+_KEY, _TEXT, _COPY = "_document_key", "_document_text", "_document_copy"
 
 
 def _key(docs: DataFrame) -> Column:
@@ -47,11 +47,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates.
 
-    Rows that repeat an id count as one document; texts without words are no duplicates.
+    Repeated rows count as one document; different texts under one id are each kept or dropped
+    with it. Texts without words are no duplicates.
     """
     keyed = docs.withColumn(_KEY, _key(docs))
     groups = minhash.near_duplicate_documents(keyed, id_column=_KEY)
-    return keyed.join(groups.filter("kept").select(_KEY), _KEY, "left_semi").dropDuplicates([_KEY]).drop(_KEY)
+    return (keyed.join(groups.filter("kept").select(_KEY), _KEY, "left_semi")
+            .withColumn(_TEXT, F.xxhash64("text")).dropDuplicates([_KEY, _TEXT]).drop(_KEY, _TEXT))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
