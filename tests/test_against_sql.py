@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck
-from reelrank.plans import ranking, reports, visits
+from reelrank.plans import ranking, reports, trends, visits
 
 CASES = [
     (ranking.top_movies, ranking.BEST_MOVIES_PER_GENRE_SQL),
@@ -30,6 +30,12 @@ CASES = [
     (reports.ratings_by_month, reports.MONTHLY_RATINGS_SQL),
     (reports.user_retention, reports.USER_RETENTION_SQL),
     (visits.session_activity, visits.SESSION_ACTIVITY_SQL),
+    (visits.movie_visit_funnel, visits.VISIT_FUNNEL_SQL),
+    (visits.import_site_ratings, visits.RATINGS_GIVEN_ON_SITE_SQL),
+    (trends.rating_bursts, trends.RATING_BURSTS_SQL),
+    (trends.genre_chart_history, trends.MONTHLY_CHARTS_SQL),
+    (trends.market_report, trends.MARKETS_SQL),
+    (trends.title_suggestions, trends.TITLE_BEGINNINGS_SQL),
     (reports.movie_rating_stats, reports.RATING_SPREAD_SQL),
     (reports.movie_rating_trend, reports.RATING_TREND_SQL),
     (reports.unknown_movie_ratings, reports.UNKNOWN_MOVIE_RATINGS_SQL),
