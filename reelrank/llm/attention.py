@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.subwords import BLOCK, Pieces, encode_bytes, spread, text_buffers
-from reelrank.llm.tables import drawn
+from reelrank.llm.tables import batches_of, drawn
 from reelrank.llm.words import text_blocks, word_hashes
 from reelrank.sources.storage import stored
 
@@ -375,6 +375,11 @@ def score_texts(docs: DataFrame, learned: Column, pieces: Pieces, sample: int =
     from all of them too; about ``sample`` texts chosen by a hash of the id give its first
     weights). Null texts count as empty; other columns are ignored.
     """
+    with batches_of(docs.sparkSession, "8m"):
+        return _scores(docs, learned, pieces, sample, id_column, text_column)
+
+
+def _scores(docs: DataFrame, learned: Column, pieces: Pieces, sample: int, id_column: str, text_column: str) -> DataFrame:
     spark = docs.sparkSession
     encoded = encoded_texts(docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"),
                                         F.coalesce(learned, F.lit(False)).alias("learned"),

@@ -1,11 +1,12 @@
-"""Whole groups out of sorted batches, and samples by hash."""
+"""Whole groups out of sorted batches, samples by hash, and smaller batches for wide rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,3 +32,18 @@ def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFr
 def drawn(order: Column, share: float) -> Column:
     """Whether a row is among about ``share`` of all rows, by its 64-bit hash; any share above 1e-18 draws some."""
     return order < F.lit(int(share * 2**64) - 2**63) if share < 1 else F.lit(True)
+
+
+@contextmanager
+def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """While this is open, jobs send rows to Python in batches of about ``size``, such as ``8m``.
+
+    A batch takes its size several times over, in the executor's own memory beside the heap.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
