@@ -43,6 +43,8 @@ _SHARED = 32
 _CHUNK = 1024
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT_WORDS = 200_000
+#: Tasks' weights (some 4 MB each) that are added up in one task.
+_TOGETHER = 16
 _HIDDEN = np.float32(-1e9)
 _BLOCK = 1 << 21
 
@@ -239,6 +241,18 @@ def all_windows(model: AttentionModel, lists: Iterable[Iterable[np.ndarray]],
         yield last[:, :-1], last[:, 1:]
 
 
+def _sum_of(rows: Iterable[bytes]) -> tuple | None:
+    """The sum of pickled changes of weights, pieces met and windows, read one at a time."""
+    total = None
+    for row in rows:
+        moved, met, windows = pickle.loads(row)
+        if total is None:
+            total = moved, met, windows
+        else:
+            total = {k: v + moved[k] for k, v in total[0].items()}, total[1] + met, total[2] + windows
+    return total
+
+
 def fit_on_all(model: AttentionModel, encoded: DataFrame, batch: int = 1024, rate: float = 0.004) -> AttentionModel:
     """Train ``model`` further on all texts of ``encoded``, whose column ``pieces`` has their piece ids.
 
@@ -265,12 +279,19 @@ def fit_on_all(model: AttentionModel, encoded: DataFrame, batch: int = 1024, rat
             moved = {k: (v - model.weights[k]) * (met[:, None] if k == "embed" else windows) for k, v in w.items()}
             yield pd.DataFrame({"moved": [pickle.dumps((moved, met, windows))]})
 
-    def add(a: tuple, b: tuple) -> tuple:
-        return {k: v + b[0][k] for k, v in a[0].items()}, a[1] + b[1], a[2] + b[2]
+    def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = _sum_of(row for frame in frames for row in frame["moved"])
+        if total:
+            yield pd.DataFrame({"moved": [pickle.dumps(total)]})
 
     # Stored, so that the tasks which train and those which add up don't hold their memory at once.
-    moved, met, windows = (stored(encoded.select("pieces").mapInPandas(train, "moved binary"), "moved-weights").rdd
-                           .map(lambda row: pickle.loads(row[0])).treeReduce(add, 3))
+    moves = stored(encoded.select("pieces").mapInPandas(train, "moved binary"), "moved-weights")
+    while (parts := moves.count()) > _TOGETHER:
+        moves = stored(moves.coalesce(-(-parts // _TOGETHER)).mapInPandas(add, "moved binary"), "moved-weights")
+    total = _sum_of(row["moved"] for row in moves.toLocalIterator())
+    if not total:
+        return model
+    moved, met, windows = total
     return replace(model, weights={
         k: v + moved[k] / (np.maximum(met, 1)[:, None] if k == "embed" else windows) for k, v in model.weights.items()})
 
