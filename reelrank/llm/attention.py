@@ -46,7 +46,7 @@ FREQUENT_WORDS = 200_000
 #: Tasks' weights (some 4 MB each) that are added up in one task.
 _TOGETHER = 16
 _HIDDEN = np.float32(-1e9)
-_BLOCK = 1 << 21
+_BLOCK = 1 << 19
 
 
 def pieces_of(pieces: Pieces, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
