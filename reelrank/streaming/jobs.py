@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import schemas
-from reelrank.functions import numeric
-from reelrank.operators import aggregate
 from reelrank.operators.ranking import check_limit
 from reelrank.plans.delivery import corrected_catalog
 from reelrank.plans.mart import MovieMart, land_movies, land_ratings
