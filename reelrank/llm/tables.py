@@ -34,16 +34,25 @@ def drawn(order: Column, share: float) -> Column:
     return order < F.lit(int(share * 2**64) - 2**63) if share < 1 else F.lit(True)
 
 
+#: Rows that the Parquet reader decodes at a time where a row holds a whole text (by default 4096).
+_WIDE_ROWS = "256"
+
+
 @contextmanager
 def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
-    """While this is open, jobs send rows to Python in batches of about ``size``, such as ``8m``.
+    """While this is open, jobs send rows to Python in batches of about ``size``, such as ``8m``,
+    and read few rows of Parquet files at a time.
 
-    A batch takes its size several times over, in the executor's own memory beside the heap.
+    A batch takes its size several times over, in the executor's own memory beside the heap; the
+    reader's columns grow to the longest batch and are too large to be moved within the heap.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, size)
+    settings = {"spark.sql.execution.arrow.maxBytesPerBatch": size,
+                "spark.sql.parquet.columnarReaderBatchSize": _WIDE_ROWS}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
