@@ -13,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from reelrank.llm import archives, attention, subwords, top_products, urls, vectors
+from reelrank.llm.tables import batches_of
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -110,6 +111,15 @@ def test_training_windows_cover_every_piece_once():
     assert len(after) - sum(map(len, sum(lists, []))) - 2 * 45 + 1 < attention.WINDOW
 
 
+def test_batch_settings_are_put_back_after_an_error(spark):
+    names = ["spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"]
+    before = [spark.conf.get(n) for n in names]
+    with pytest.raises(ValueError), batches_of(spark, "8m"):
+        assert spark.conf.get(names[0]) == "8m" and int(spark.conf.get(names[1])) < 4096
+        raise ValueError
+    assert [spark.conf.get(n) for n in names] == before
+
+
 def test_word_count_baseline(spark, pieces):
     texts = ["a b a", "B c", None, "", "d d d x"]
     docs = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)], "doc_id long, text string, score string")
