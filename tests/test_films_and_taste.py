@@ -111,6 +111,19 @@ def test_each_group_has_users_while_profiles_differ(spark, k):
     assert misplaced(np.array(points), np.array([got[u] for u in range(len(points))])) <= 0.01
 
 
+def test_sweeps_start_no_more_tasks_than_cores(spark):
+    users = spark.range(0, 600, 1, 60).selectExpr("id AS user_id", "array(id % 7 / 7.0D, id % 5 / 5.0D) AS profile")
+    context = spark.sparkContext
+    context.setJobGroup("taste", "sweeps")
+    try:
+        assert len(taste.group_profiles(users, 3).collect()) == 600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("taste") for s in status.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages if s) <= context.defaultParallelism
+
+
 def test_no_users(spark):
     users = spark.createDataFrame([], "user_id long, profile array<double>")
     assert taste.group_profiles(users, 8).collect() == []
