@@ -6,8 +6,9 @@ clean, less the part that toxic texts contribute by their share of the corpus (t
 prior). Where that difference turns negative the model has begun to memorise the examples,
 and the step is reversed.
 
-Features are the presence of words and word beginnings, hashed. Only those that are more
-frequent in toxic examples than in other text enter the model.
+Features are the presence of words and word beginnings, hashed. Only those that are clearly
+more frequent in toxic examples than in clean text enter the model: where toxic texts are longer
+or more often in one language, every common word is slightly more frequent in them.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from reelrank.llm.words import NOT_LETTERS, text_blocks, word_hashes
 
 #: Whole words, and beginnings of so many bytes.
 BEGINNINGS = (None, 5, 6, 7)
+#: How many times as frequent as in clean text a feature is in toxic examples, at least.
+LIFT = 1.5
 _KINDS = np.arange(1, len(BEGINNINGS) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -115,11 +118,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
         sizes = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
         if not sizes.get(True) or not sizes.get(False):
             return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -5.0)
-        gap = (F.col("toxic") / sizes[True] - F.col("other") / sizes[False])
+        prior = share["toxic"] / share["all"]
+        in_toxic, in_other = F.col("toxic") / sizes[True], F.col("other") / sizes[False]
+        gap = in_toxic - in_other
+        # Unlabelled texts less their toxic part; (1 - prior) times the frequency in clean text.
+        in_clean = in_other - prior * in_toxic
         spread = F.sqrt((F.col("toxic") + F.col("other") + 1.0) / (sizes[True] + sizes[False]) / sizes[True])
         chosen = (texts.mapInPandas(count, "feature long, toxic long, other long")
                   .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-                  .filter(F.col("toxic") >= 3).select("feature", (gap / spread).alias("strength"))
+                  .filter((F.col("toxic") >= 3) & ((1 - prior) * in_toxic > LIFT * in_clean))
+                  .select("feature", (gap / spread).alias("strength"))
                   .filter("strength > 3").orderBy(F.desc("strength"), "feature").limit(feature_count).collect())
         features = np.sort(np.array([r["feature"] for r in chosen], np.int64).view(np.uint64))
 
@@ -138,7 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text_column: str = "text",
     for row, own in zip(matrix, seen["own"]):
         row[np.asarray(own, np.int64)] = 1
     mask = seen["toxic"].to_numpy(bool)
-    weights, bias = nonnegative_pu(matrix[mask], matrix[~mask], share["toxic"] / share["all"])
+    weights, bias = nonnegative_pu(matrix[mask], matrix[~mask], prior)
     return ToxicityModel(features, weights, bias)
 
 

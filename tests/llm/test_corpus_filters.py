@@ -99,6 +99,27 @@ def test_toxicity_is_learned_from_positive_and_unlabelled_texts(spark):
     assert len(empty.features) == 0
 
 
+def test_toxic_words_count_where_toxic_texts_prefer_a_language(spark):
+    # Words made up for the test: two languages, of which toxic texts use the first more often.
+    random = np.random.default_rng(4)
+    common = [[f"{'kl'[side]}{chr(97 + i % 26)}{chr(97 + i // 26)}ora" for i in range(100)] for side in (0, 1)]
+    insults = [["zonk", "blarg", "fnurd", "quaxo"], ["wibbeg", "drommo", "snirf", "plotch"]]
+
+    def text(toxic):
+        side = int(random.random() > (0.65 if toxic else 0.5))
+        words = list(random.choice(common[side], 80)) + toxic * list(random.choice(insults[side], 2, replace=False))
+        return " ".join(random.permutation(words))
+
+    marks = [int(i % 10 == 0) for i in range(8000)]
+    texts = [text(m) for m in marks]
+    model = toxicity.fit_toxicity(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                  spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int"))
+    new = [text(int(i < 100)) for i in range(200)]
+    got = [r["s"] >= 0.5 for r in spark.createDataFrame(list(enumerate(new)), "i long, text string")
+           .select("i", toxicity.toxicity_of(F.col("text"), model).alias("s")).orderBy("i").collect()]
+    assert sum(got[:100]) >= 95 and not any(got[100:])
+
+
 def _targets(sizes, weights):
     """Targets by handing out the excess again and again."""
     names = sorted((s for s in sizes if s is not None)) + [None] * (None in sizes)
