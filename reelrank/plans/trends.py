@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
 
 import pandas as pd
@@ -62,23 +63,34 @@ FROM compared JOIN movies_total USING (movie_id) WHERE ratings >= 5 AND ratings
 """
 
 
+# Ratings per task where charts are counted.
+CHART_ROWS = 1_000_000
+
+
 def genre_chart_history(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Each genre's monthly chart: the ``n`` movies (0 = all) with the most ratings in the month.
 
     Besides the place of the month before, it tells for how many months in a row a movie has been on
-    the chart and its best place so far.
+    the chart and its best place so far. Ratings are dealt by movie and month into tasks of about
+    ``CHART_ROWS``, so more ratings mean more tasks and not larger ones.
     """
-    month = F.date_format(F.timestamp_seconds("rated_at"), "yyyy-MM").alias("month")
-    monthly = (dated_ratings(read_ratings(spark, data_dir)).groupBy("movie_id", month)
-               .agg(F.count("*").alias("ratings"), (F.sum("rating") / F.count("*")).alias("mean")))
+    ratings = read_ratings(spark, data_dir)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(ratings.count() / CHART_ROWS))
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    monthly = (dated_ratings(ratings).select("movie_id", (F.year(day) * 12 + F.month(day)).alias("number"), "rating")
+               .repartition(tasks, "movie_id", "number").groupBy("movie_id", "number")
+               .agg(F.count("*").alias("ratings"), (F.sum("rating") / F.count("*")).alias("mean"))
+               # The join keeps these tasks, also where the catalogue is too large to be broadcast.
+               .repartition(tasks, "movie_id"))
     genres = catalog.movie_distinct_genre_rows(read_movies(spark, data_dir), need_title=False)
-    charts = rank_within(monthly.join(genres, "movie_id"), ["month", "genre"],
+    charts = rank_within(monthly.join(genres, "movie_id"), ["number", "genre"],
                          [F.desc("ratings"), F.desc("mean"), "movie_id"], n)
-    number = F.substring("month", 1, 4).cast("int") * 12 + F.substring("month", 6, 2).cast("int")
+    month = F.date_format(F.make_date(F.floor((F.col("number") - 1) / 12).cast("int"), (F.col("number") - 1) % 12 + 1, F.lit(1)),
+                          "yyyy-MM").alias("month")
     in_time = Window.partitionBy("genre", "movie_id").orderBy("number")
     stay = Window.partitionBy("genre", "movie_id", "stay").orderBy("number")
-    return (charts.withColumn("number", number).withColumn("stay", F.col("number") - F.row_number().over(in_time))
-            .select("month", "genre", "rank", "movie_id", "ratings", F.lag("rank").over(stay).alias("previous_rank"),
+    return (charts.withColumn("stay", F.col("number") - F.row_number().over(in_time))
+            .select(month, "genre", "rank", "movie_id", "ratings", F.lag("rank").over(stay).alias("previous_rank"),
                     F.row_number().over(stay).alias("months_on_chart"), F.min("rank").over(in_time).alias("best_rank")))
 
 

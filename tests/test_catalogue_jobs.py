@@ -11,7 +11,8 @@ from datetime import datetime, timezone
 import pytest
 
 from helpers import assert_same_rows, data_dir, duck
-from reelrank.plans import delivery, mart, ranking, reports
+from reelrank.operators.ranking import rank_within
+from reelrank.plans import delivery, mart, ranking, reports, trends
 from reelrank.sources import lines as L
 
 SCALES = ["sf0.001", "odd"]
@@ -177,3 +178,18 @@ def test_tied_rankings_on_built_ties(spark, scratch_dir):
         ("Drama", 4, 4, "Gamma", 2000, 4.0, 3, "movie_id"),
         ("Comedy", 2, 5, "Delta", 1999, 4.0, 4, "year"),
     ])
+
+
+def test_more_ratings_make_more_chart_tasks(spark, monkeypatch):
+    ranked = []
+
+    def rank(rows, *args):
+        ranked.append(rows)
+        return rank_within(rows, *args)
+
+    folder = data_dir("sf0.01")
+    whole = trends.genre_chart_history(spark, folder).collect()
+    monkeypatch.setattr(trends, "rank_within", rank)
+    monkeypatch.setattr(trends, "CHART_ROWS", 5_000, raising=False)
+    assert sorted(trends.genre_chart_history(spark, folder).collect()) == sorted(whole)
+    assert ranked[0].rdd.getNumPartitions() >= 75_000 / 5_000
