@@ -41,6 +41,9 @@ CONTEXT = 4
 GROUPS = MEMBERS = 24
 _SHARED = 32
 _CHUNK = 1024
+#: Windows that training works on at a time, and rows of a product that are added up together.
+_PART = 128
+_STRETCH = 128
 #: Words whose counts every task holds (16 bytes each).
 FREQUENT_WORDS = 200_000
 #: Tasks' weights (some 4 MB each) that are added up in one task.
@@ -92,17 +95,39 @@ def piece_classes(counts: np.ndarray, spaced: np.ndarray) -> tuple[np.ndarray, n
         return classes, np.log10(mass / np.bincount(classes, mass, GROUPS * MEMBERS)[classes]).astype(np.float32)
 
 
+def _exponentials(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """exp(x) and its sums over the last axis.
+
+    Where a sum would overflow or vanish, each row of ``x`` is first lowered by its maximum, in place.
+    """
+    ones = np.ones(x.shape[-1], x.dtype)
+    with np.errstate(over="ignore"):
+        e = np.exp(x)
+        total = e.reshape(-1, len(ones)) @ ones
+    if not (total.min() > 1e-30 and total.max() < 1e30):
+        x -= x.max(axis=-1, keepdims=True)
+        np.exp(x, out=e)
+        total = e.reshape(-1, len(ones)) @ ones
+    return e, total
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    np.exp(x, out=x)
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+    e, total = _exponentials(x)
+    e *= (1 / total).reshape(*x.shape[:-1], 1)
+    return e
 
 
 def _log_softmax_at(x: np.ndarray, column: np.ndarray) -> np.ndarray:
     """The logarithm of each row's softmax at one column."""
-    x = x - x.max(axis=1, keepdims=True)
-    return x[np.arange(len(x)), column] - np.log(np.exp(x).sum(axis=1))
+    total = _exponentials(x)[1]
+    return x[np.arange(len(x)), column] - np.log(total)
+
+
+def _product_of_columns(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """``x.T @ y`` for long, narrow arrays, added up from short stretches that stay in the processor's cache."""
+    whole = len(x) // _STRETCH * _STRETCH
+    parts = x[:whole].reshape(-1, _STRETCH, x.shape[1]).transpose(0, 2, 1) @ y[:whole].reshape(-1, _STRETCH, y.shape[1])
+    return parts.sum(axis=0) + x[whole:].T @ y[whole:]
 
 
 def _distance() -> tuple[np.ndarray, np.ndarray]:
@@ -118,52 +143,85 @@ def _gradients(w: dict[str, np.ndarray], ids: np.ndarray,
     """
     gap, later = _distance()
     scale = np.float32(WIDTH**-0.5)
-    flat_ids = ids.ravel()
-    e = w["embed"][flat_ids]
-    mixed = e @ np.concatenate((w["query"] * scale, w["key"], w["value"]), axis=1)
-    q, k, v = (mixed[:, i:i + WIDTH].reshape(*ids.shape, WIDTH) for i in (0, WIDTH, 2 * WIDTH))
-    a = q @ k.transpose(0, 2, 1)
-    a += np.where(later, _HIDDEN, w["near"][gap])
-    a = _softmax(a)
-    flat = (a @ v).reshape(-1, WIDTH)
-    flat += e
+    flat_ids, size = ids.ravel(), ids.size
+    by_piece = np.argsort(flat_ids.astype(np.uint16) if len(w["embed"]) <= 1 << 16 else flat_ids, kind="stable")
+    ranked = flat_ids[by_piece]
+    first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    met = ranked[first]
+    place = np.empty(size, np.int64)
+    place[by_piece] = np.repeat(np.arange(len(met)), np.diff(first, append=size))
+    # What depends on the piece alone is worked out once for each piece met.
+    embed = w["embed"][met]
+    sides_of = np.concatenate((w["query"] * scale, w["key"], w["value"]), axis=1)
+    tables = [embed @ sides_of[:, i:i + WIDTH] for i in (0, WIDTH, 2 * WIDTH)]
+    near = np.where(later, _HIDDEN, w["near"][gap]).astype(embed.dtype)
+    # Few windows at a time, so that their arrays stay in the processor's cache.
+    parts = [slice(low, low + _PART * WINDOW) for low in range(0, size, _PART * WINDOW)]
+
+    def sides(part: slice) -> Iterator[np.ndarray]:
+        return (t.take(place[part], axis=0).reshape(-1, WINDOW, WIDTH) for t in tables)
+
     group, member = np.divmod(targets.ravel(), MEMBERS)
-    row = np.arange(len(flat))
-    dz = _softmax(flat @ w["group"] + w["group_bias"])
-    chance = dz[row, group]
-    dz[row, group] -= 1
-    dz /= len(flat)
-    dh = dz @ w["group"].T
+    flat, dh = np.empty((2, size, WIDTH), embed.dtype)
+    chance = np.empty(size, embed.dtype)
+    looks, groups, group_bias = [], np.zeros_like(w["group"]), np.zeros_like(w["group_bias"])
+    for part in parts:
+        q, k, v = sides(part)
+        a = q @ k.transpose(0, 2, 1)
+        a += near
+        a = _softmax(a)
+        looks.append(a)
+        h = (a @ v).reshape(-1, WIDTH)
+        h += embed.take(place[part], axis=0)
+        dz = h @ w["group"]
+        dz += w["group_bias"]
+        dz = _softmax(dz)
+        at = np.arange(len(h)), group[part]
+        chance[part] = dz[at]
+        dz[at] -= 1
+        np.matmul(dz, w["group"].T, out=dh[part])
+        groups += _product_of_columns(h, dz)
+        group_bias += np.ones(len(dz), dz.dtype) @ dz
+        flat[part] = h
     members, member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
     order = np.argsort(group.astype(np.int8), kind="stable")
     cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-    sorted_flat, sorted_member, inner_dh = flat[order], member[order], np.empty_like(flat)
+    sorted_flat, sorted_member, row = flat.take(order, axis=0), member[order], np.arange(size)
+    inner_dh, inner_chance = flat, np.empty_like(chance)
     for g in np.flatnonzero(np.diff(cuts)):
         own = slice(cuts[g], cuts[g + 1])
-        dm = _softmax(sorted_flat[own] @ w["member"][g] + w["member_bias"][g])
+        h = sorted_flat[own]
+        dm = h @ w["member"][g]
+        dm += w["member_bias"][g]
+        dm = _softmax(dm)
         at = row[:len(dm)], sorted_member[own]
-        chance[order[own]] *= dm[at]
+        inner_chance[own] = dm[at]
         dm[at] -= 1
-        dm /= len(flat)
-        members[g], member_bias[g] = sorted_flat[own].T @ dm, dm.sum(axis=0)
+        members[g], member_bias[g] = h.T @ dm, np.ones(len(dm), dm.dtype) @ dm
         np.matmul(dm, w["member"][g].T, out=inner_dh[own])
-    dh[order] += inner_dh
-    loss = float(-np.log(chance + 1e-12).mean())
-    dh3 = dh.reshape(*ids.shape, WIDTH)
-    ds = dh3 @ v.transpose(0, 2, 1)
-    ds -= np.einsum("bij,bij->bi", ds, a)[:, :, None]
-    ds *= a
-    sides = np.concatenate((ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh3), axis=2).reshape(-1, 3 * WIDTH)
-    sides[:, :WIDTH] *= scale
-    inner = e.T @ sides
-    dh += sides @ np.concatenate((w["query"], w["key"], w["value"]), axis=1).T
-    order = np.argsort(flat_ids.astype(np.uint16) if len(w["embed"]) <= 1 << 16 else flat_ids, kind="stable")
-    ranked = flat_ids[order]
-    first = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
-    return loss, {"embed": np.add.reduceat(dh[order], first, axis=0), "query": inner[:, :WIDTH],
-                  "key": inner[:, WIDTH:2 * WIDTH], "value": inner[:, 2 * WIDTH:], "group": flat.T @ dz,
-                  "group_bias": dz.sum(axis=0), "member": members, "member_bias": member_bias,
-                  "near": np.bincount(gap[~later], ds.sum(axis=0)[~later], WINDOW).astype(np.float32)}, ranked[first]
+    back = np.empty_like(order)
+    back[order] = row
+    loss = float(-np.log(chance * inner_chance[back] + 1e-12).mean())
+    inner, moved = np.zeros_like(sides_of), np.zeros(WINDOW * WINDOW, embed.dtype)
+    for part, a in zip(parts, looks):
+        q, k, v = sides(part)
+        own = dh[part]
+        own += inner_dh.take(back[part], axis=0)
+        dh3 = own.reshape(-1, WINDOW, WIDTH)
+        ds = dh3 @ v.transpose(0, 2, 1)
+        ds -= np.einsum("bij,bij->bi", ds, a)[:, :, None]
+        ds *= a
+        moved += np.ones(len(ds), ds.dtype) @ ds.reshape(len(ds), -1)
+        back_sides = np.concatenate((ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dh3), axis=2)
+        back_sides = back_sides.reshape(-1, 3 * WIDTH)
+        inner += _product_of_columns(embed.take(place[part], axis=0), back_sides)
+        own += back_sides @ sides_of.T
+    inner[:, :WIDTH] *= scale
+    gradient = {"embed": np.add.reduceat(dh.take(by_piece, axis=0), first, axis=0), "query": inner[:, :WIDTH],
+                "key": inner[:, WIDTH:2 * WIDTH], "value": inner[:, 2 * WIDTH:], "group": groups,
+                "group_bias": group_bias, "member": members, "member_bias": member_bias,
+                "near": np.bincount(gap[~later], moved.reshape(gap.shape)[~later], WINDOW).astype(np.float32)}
+    return loss, {k: g / np.float32(size) for k, g in gradient.items()}, met
 
 
 def _descend(w: dict[str, np.ndarray],
@@ -324,22 +382,28 @@ def log_chance(model: AttentionModel, ids: np.ndarray, bounds: np.ndarray) -> np
         at = begin[low:low + _CHUNK, None] + np.arange(WINDOW)
         outside = at < starts[own][:, None]
         x = stream[np.clip(at, 0, len(stream) - 1)]
-        a = query[x[:, CONTEXT:]] @ key[x].transpose(0, 2, 1)
+        a = query.take(x[:, CONTEXT:], axis=0) @ key.take(x, axis=0).transpose(0, 2, 1)
         a += near[CONTEXT:]
         if outside.any():
             a += np.where(outside, _HIDDEN, np.float32(0))[:, None, :]
         scored = at[:, CONTEXT:]
-        inside = scored < ends[own][:, None]
-        h = (_softmax(a) @ value[x] + w["embed"][x[:, CONTEXT:]])[inside]
-        places = scored[inside]
+        inside = np.flatnonzero(scored < ends[own][:, None])
+        h = _softmax(a) @ value.take(x, axis=0)
+        h += w["embed"].take(x[:, CONTEXT:], axis=0)
+        places = scored.ravel()[inside]
         group, member = np.divmod(classes[places], MEMBERS)
-        chance = _log_softmax_at(h @ w["group"] + w["group_bias"], group)
         order = np.argsort(group.astype(np.int8), kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-        for g in range(GROUPS):
-            own = order[cuts[g]:cuts[g + 1]]
-            if len(own):
-                chance[own] += _log_softmax_at(h[own] @ w["member"][g] + w["member_bias"][g], member[own])
+        places, group, member = places[order], group[order], member[order]
+        h = h.reshape(-1, WIDTH).take(inside[order], axis=0)
+        z = h @ w["group"]
+        z += w["group_bias"]
+        chance = _log_softmax_at(z, group)
+        cuts = np.searchsorted(group, np.arange(GROUPS + 1))
+        for g in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[g], cuts[g + 1])
+            z = h[own] @ w["member"][g]
+            z += w["member_bias"][g]
+            chance[own] += _log_softmax_at(z, member[own])
         out[places] = chance
     return np.add.reduceat(out / np.log(10) + share, starts, dtype=np.float64) if n else np.empty(0)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -80,6 +81,34 @@ def test_attention_gradient_and_windows():
     assert np.allclose(together, alone, rtol=1e-4) and (together < -60 * math.log10(2)).all()
 
 
+def test_attention_works_on_few_windows_at_a_time():
+    draw = np.random.default_rng(3)
+    model = attention.fit_attention([], 3000, np.zeros(3002, bool))
+    ids = draw.integers(0, 3000, (1000, attention.WINDOW))
+    targets = draw.integers(0, attention.GROUPS * attention.MEMBERS, ids.shape)
+    tracemalloc.start()
+    loss, gradient, met = attention._gradients(model.weights, ids, targets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1000 * ids.size
+    # The windows' own gradients add up to that of all of them.
+    halves = [attention._gradients(model.weights, ids[i::2], targets[i::2]) for i in (0, 1)]
+    assert np.isclose(loss, sum(h[0] for h in halves) / 2, rtol=1e-5)
+    for name in gradient:
+        whole, parts = np.zeros((2, *model.weights[name].shape))
+        whole[met if name == "embed" else ...] = gradient[name]
+        for _, half, own in halves:
+            parts[own if name == "embed" else ...] += half[name] / 2
+        assert np.allclose(whole, parts, rtol=1e-3, atol=1e-6), name
+
+
+def test_softmax_of_very_large_and_very_small_values():
+    x = np.array([[900, 899, -1e9], [-900, -901, -1e9], [1, 0, -1e9]], np.float32)
+    want = np.tile([1 / (1 + math.exp(-1)), 1 / (1 + math.e), 0], (3, 1))
+    assert np.allclose(attention._softmax(x.copy()), want, atol=1e-6)
+    assert np.allclose(attention._log_softmax_at(x.copy(), np.array([1, 1, 1])), np.log(want[:, 1]), atol=1e-4)
+
+
 def test_attention_learns_from_all_texts(spark, pieces):
     # Made-up texts; with a sample of none only what is gathered from all of them can tell words apart.
     texts = ["river stone river stone"] * 300 + ["river", "mountain"]
