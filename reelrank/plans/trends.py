rating_bursts: shuffle single ratings once, not twice

Symptom: rating_bursts moved every rating between tasks twice before summing up days: once to drop repeated rows, once to count users.
Evidence: On 7.5 million ratings (0.06 GB) it shuffled 410 MB in four exchanges; the two that carry single ratings had 120 MB each.
Fix: Ratings are dealt by movie, day and user once. In that order repeated rows are dropped and each user is counted; only sums per movie and day are moved after that.
Effect: at 1 GB of input CPU 829 -> 711 s, shuffle 4.20 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 805 -> 671 MB; at 6 GB of input CPU 3690 -> 2694 s, shuffle 25.89 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.91 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 765 -> 635 s, shuffle 3.82 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 805 -> 638 MB.

@@ -30,9 +30,13 @@ def rating_bursts(spark: SparkSession, data_dir: str, min_ratings: int = 5, fact
     ``mean_without`` is the movie's mean over all other days. Ratings are summed up per movie
     and day first, so a movie's window holds days and not ratings.
     """
-    day = F.floor(F.col("rated_at") / 86400).alias("day")
-    daily = (dated_ratings(read_ratings(spark, data_dir)).distinct().groupBy("movie_id", day)
-             .agg(F.count("*").alias("ratings"), F.count_distinct("user_id").alias("users"), F.sum("rating").alias("sum")))
+    # Of equal rows, which share a rank, only the first has its row number as rank.
+    own = Window.partitionBy("movie_id", "day", "user_id").orderBy("rated_at", "rating")
+    once = (dated_ratings(read_ratings(spark, data_dir)).withColumn("day", F.floor(F.col("rated_at") / 86400))
+            .withColumns({"number": F.row_number().over(own), "rank": F.rank().over(own)}).where("number = rank"))
+    daily = (once.groupBy("movie_id", "day")
+             .agg(F.count("*").alias("ratings"), F.sum("rating").alias("sum"),
+                  F.count_if((F.col("number") == 1) & F.col("user_id").isNotNull()).alias("users")))
     movie = Window.partitionBy("movie_id")
     earlier = F.sum("ratings").over(movie.orderBy("day").rangeBetween(-28, -1))
     others = F.sum("ratings").over(movie) - F.col("ratings")

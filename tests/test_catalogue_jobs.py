@@ -193,3 +193,17 @@ def test_more_ratings_make_more_chart_tasks(spark, monkeypatch):
     monkeypatch.setattr(trends, "CHART_ROWS", 5_000, raising=False)
     assert sorted(trends.genre_chart_history(spark, folder).collect()) == sorted(whole)
     assert ranked[0].rdd.getNumPartitions() >= 75_000 / 5_000
+
+
+def test_bursts_count_rows_and_users_once(spark, scratch_dir):
+    day, nan = 20 * 86400, float("nan")
+    rows = [(1, 7, 4.0, day), (1, 7, 4.0, day),  # delivered twice
+            (1, 7, 2.0, day), (1, 7, 4.0, day + 5),  # the same user again on that day
+            (2, 7, 3.0, day), (None, 7, 5.0, day), (None, 7, 5.0, day), (None, 7, 1.0, day),
+            (3, 7, 5.0, day + 86400), (3, 7, None, day), (3, 7, 5.0, None), (3, None, 5.0, day), (3, 7, 5.0, -1),
+            (4, 8, nan, day), (4, 8, nan, day), (5, 8, 0.0, day), (5, 8, -0.0, day)]
+    (spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+     .write.parquet(os.path.join(scratch_dir, "ratings.parquet")))
+    got = trends.rating_bursts(spark, scratch_dir, min_ratings=2).collect()
+    when = datetime(1970, 1, 21).date()
+    assert_same_rows(got, [(7, when, 6, 2, 0.0, 19 / 6, 5.0), (8, when, 2, 2, 0.0, nan, None)])

@@ -7,9 +7,10 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 from helpers import data_dir
-from reelrank.plans import mart, ranking
+from reelrank.plans import mart, ranking, trends
 
 
 def formatted_plan(df) -> str:
@@ -40,3 +41,9 @@ def test_mart_genre_filter_prunes_partitions(spark, scratch_dir):
     plan = formatted_plan(mart.rank_mart(spark, stored, n=3, genres="Comedy"))
     filters = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
     assert any("RLIKE(genre" in line for line in filters), filters
+
+
+def test_bursts_shuffle_single_ratings_once(spark):
+    plan = formatted_plan(trends.rating_bursts(spark, data_dir("sf0.001")))
+    # One by movie, day and user; then only sums, by movie and day and by movie.
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 3
