@@ -74,6 +74,16 @@ def test_surrogate_ids_follow_the_row_order(spark, scale):
     assert_same_rows([tuple(r)[1:] for r in got], rows)
 
 
+def test_surrogate_ids_of_nulls_repeats_and_no_rows(spark, scratch_dir):
+    rows = [(None, None, None, None), (None, 2, 1.0, 5), (1, None, 3.0, 5), (1, 2, None, 5), (1, 2, 4.0, 5), (1, 2, 4.0, 5)]
+    for name, given in (("some", rows), ("none", [])):
+        folder = os.path.join(scratch_dir, name)
+        (spark.createDataFrame(given[::-1], "user_id bigint, movie_id bigint, rating double, rated_at bigint")
+         .write.parquet(os.path.join(folder, "ratings.parquet")))
+        got = sorted(tuple(r) for r in mart.assign_surrogate_ids(spark, folder).collect())
+        assert got == [(i, *row) for i, row in enumerate(given, start=1)]
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_parquet_to_csv_round_trip(spark, scale, scratch_dir):
     folder = data_dir(scale)

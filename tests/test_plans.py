@@ -47,3 +47,14 @@ def test_bursts_shuffle_single_ratings_once(spark):
     plan = formatted_plan(trends.rating_bursts(spark, data_dir("sf0.001")))
     # One by movie, day and user; then only sums, by movie and day and by movie.
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 3
+
+
+def test_numbering_a_table_leaves_sorted_rows_in_place(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # As where the table is large.
+    try:
+        plan = formatted_plan(mart.assign_surrogate_ids(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set(setting, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
