ranking_stages: read the ratings file once

Symptom: ranking_stages parsed the whole ratings CSV twice, once for the mean per movie and once to count its rows and movies for the report.
Evidence: On 7.5 million ratings (0.07 GB) each of the two scans took 7 to 8 task seconds, more than any other stage.
Fix: One pass sums up rows and mean per movie id, also for ratings without an id. The stage of means and the report both use these stored totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 770 -> 629 s, shuffle 0.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 6.17 -> 3.59 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 74 -> 74 MB; at 6 GB of input CPU 3066 -> 2212 s, shuffle 2.27 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 39.13 -> 22.59 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 138 -> 138 MB; with hot keys, at 1 GB of input CPU 721 -> 612 s, shuffle 0.23 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 5.95 -> 3.46 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 74 -> 74 MB.

@@ -88,11 +88,14 @@ def rank_csv_files(spark: SparkSession, movies_path: str, ratings_path: str, out
                           output.sep, output.encoding, options={"multiLine": "true"})
 
 
+# What the report and the stages need of the ratings, per movie id and for those without one.
+RATING_TOTALS = """
+    SELECT movie_id, count(*) AS ratings, avg(rating) AS mean_rating FROM lnd_ratings GROUP BY movie_id"""
+
 # The ranking's stages between the two landed sources and the limit, each a view under its name.
 STAGE_STATEMENTS = {
     "aggregated_avg_ratings": """
-        SELECT movie_id, avg(rating) AS mean_rating FROM lnd_ratings
-        WHERE movie_id IS NOT NULL AND rating IS NOT NULL GROUP BY movie_id""",
+        SELECT movie_id, mean_rating FROM {totals} WHERE movie_id IS NOT NULL AND mean_rating IS NOT NULL""",
     "normalized_movies": """
         SELECT movie_id, title, explode(split(genres, '[|]', -1)) AS genre FROM lnd_movies""",
     "cleaned_movies": """
@@ -118,19 +121,21 @@ def ranking_stages(spark: SparkSession, movies_path: str, ratings_path: str, n:
 
     Every stage stays behind as a temporary view for later SQL: lnd_ratings, lnd_movies,
     those of ``STAGE_STATEMENTS`` and top_n_movies. Returns stage, rows and distinct movies.
-    Filters that are 0 or '' are off. The means, one row per movie, are stored once, so that
-    the later stages don't read the ratings again.
+    Filters that are 0 or '' are off. The ratings are read once: their totals, one row per movie,
+    are stored for the later stages and the report.
     """
     read_ratings_csv(spark, ratings_path).createOrReplaceTempView("lnd_ratings")
     read_movies_csv(spark, movies_path).createOrReplaceTempView("lnd_movies")
     args = {"title_year": TITLE_YEAR_PATTERN, "no_genre": schemas.NO_GENRE, "genres": genres or "",
             "title": title or "", "year_from": int(year_from or 0), "year_to": int(year_to or 0)}
+    totals = materialize(spark.sql(RATING_TOTALS))
     for name, statement in STAGE_STATEMENTS.items():
-        stage = spark.sql(statement, args={k: v for k, v in args.items() if f":{k}" in statement})
-        (materialize(stage) if name == "aggregated_avg_ratings" else stage).createOrReplaceTempView(name)
+        (spark.sql(statement, args={k: v for k, v in args.items() if f":{k}" in statement}, totals=totals)
+         .createOrReplaceTempView(name))
     (rank_within(spark.table("enriched_movies"), ["genre"], movie_order("mean_rating"), check_limit(n))
      .createOrReplaceTempView("top_n_movies"))
+    ratings = totals.agg(F.coalesce(F.sum("ratings"), F.lit(0)).alias("rows"), F.count("movie_id").alias("movies"))
     counts = [spark.table(name).agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("movie_id").alias("movies"))
               .select(F.lit(name).alias("stage"), "rows", "movies")
-              for name in ("lnd_ratings", "lnd_movies", *STAGE_STATEMENTS, "top_n_movies")]
-    return reduce(DataFrame.unionAll, counts)
+              for name in ("lnd_movies", *STAGE_STATEMENTS, "top_n_movies")]
+    return reduce(DataFrame.unionAll, counts, ratings.select(F.lit("lnd_ratings").alias("stage"), "rows", "movies"))

@@ -87,6 +87,25 @@ def test_stages_report_what_they_keep(spark, scale, scratch_dir):
     assert spark.table("top_n_movies").count() == report["top_n_movies"][0]
 
 
+@pytest.mark.parametrize("lines, landed, means", [
+    ([], (0, 0), {}),
+    # Made up for this test, with broken values and a short line.
+    (["1,1,4,0", "1,1,4,0", "2,1,,0", "2,2,,0", ",,5,0", ",,5,", "3,3,NaN,0", "3,4,x,0", "4,5"], (9, 5), {1: 4.0, 3: "nan"}),
+])
+def test_stages_count_ratings_without_movie_or_value(spark, scratch_dir, lines, landed, means):
+    movies, ratings = (os.path.join(scratch_dir, name) for name in ("m.csv", "r.csv"))
+    with open(movies, "w", encoding="utf-8") as f:
+        f.write("i,t,g\n1,Plain (1999),Comedy\n")
+    with open(ratings, "w", encoding="utf-8") as f:
+        f.write("\n".join(["u,m,r,t", *lines]) + "\n")
+    report = {r["stage"]: (r["rows"], r["movies"]) for r in csv_files.ranking_stages(spark, movies, ratings).collect()}
+    assert report["lnd_ratings"] == landed
+    assert report["aggregated_avg_ratings"] == (len(means), len(means))
+    assert spark.table("lnd_ratings").count() == landed[0]
+    got = spark.sql("SELECT movie_id, mean_rating FROM aggregated_avg_ratings").collect()
+    assert {r["movie_id"]: "nan" if r["mean_rating"] != r["mean_rating"] else r["mean_rating"] for r in got} == means
+
+
 @pytest.mark.parametrize("n", [1, 3, 10])
 def test_unpacked_lists_are_the_ranking(spark, n):
     folder = data_dir("odd")

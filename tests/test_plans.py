@@ -10,7 +10,7 @@ import os
 import re
 
 from helpers import data_dir
-from reelrank.plans import mart, ranking, trends
+from reelrank.plans import csv_files, mart, ranking, trends
 
 
 def formatted_plan(df) -> str:
@@ -58,3 +58,12 @@ def test_numbering_a_table_leaves_sorted_rows_in_place(spark):
     finally:
         spark.conf.set(setting, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stage_report_does_not_read_the_ratings_again(spark, scratch_dir):
+    paths = [os.path.join(scratch_dir, name) for name in ("m.csv", "r.csv")]
+    for path, lines in zip(paths, ("i,t,g\n1,Plain (1999),Comedy\n", "u,m,r,t\n1,1,4,0\n")):
+        with open(path, "w", encoding="utf-8") as f:
+            f.write(lines)
+    plan = formatted_plan(csv_files.ranking_stages(spark, *paths))
+    assert "m.csv" in plan and "r.csv" not in plan
